@@ -1,0 +1 @@
+"""Continuous loading of arriving document rows with Structured Streaming."""
