@@ -78,22 +78,48 @@ def _prefix(contract: Contract) -> str:
     return f"_{contract.etapa}_{contract.coleccion}_"
 
 
-def prepare(df: DataFrame, contracts: Sequence[Contract], doc_col: str = "doc", only_if=None) -> DataFrame:
-    """Add the value and type-tag columns the contracts' rules read.
+_COMPILED: dict = {}
 
-    ``only_if(contract)`` may give a condition under which the contract's columns are computed
-    (NULL elsewhere), so rows of other collections pay nothing for them.
-    """
-    values, tags = [], []
-    for c in contracts:
+
+def _compiled(kind: str, contract: Contract, doc_col: str, build):
+    """Compiled rule expressions are plain column expressions by name, so they are built once
+    per Spark context and reused by every query (building one takes thousands of JVM calls)."""
+    from pyspark import SparkContext
+
+    sc = SparkContext._active_spark_context
+    key = (kind, contract, doc_col, id(sc))
+    if key not in _COMPILED:
+        _COMPILED[key] = build()
+    return _COMPILED[key]
+
+
+def _prepared_columns(c: Contract, doc_col: str, gated: bool):
+    def build():
         cols = _Columns(c, _prefix(c))
-        cond = only_if(c) if only_if is not None else None
+        cond = (F.col("etapa") == c.etapa) & (F.col("coleccion") == c.coleccion) if gated else None
+        values, tags = [], []
         for p in cols.paths:
             x = F.try_variant_get(F.col(doc_col), _json_path(p), "variant")
             if cond is not None:
                 x = F.when(cond, x)
             values.append(x.alias(cols.value(p)))
             tags.append(F.schema_of_variant(F.col(cols.value(p))).alias(cols.tag(p)))
+        return values, tags
+
+    return _compiled(f"prepare-{gated}", c, doc_col, build)
+
+
+def prepare(df: DataFrame, contracts: Sequence[Contract], doc_col: str = "doc", gated: bool = False) -> DataFrame:
+    """Add the value and type-tag columns the contracts' rules read.
+
+    With ``gated`` a contract's columns are computed only on rows of its collection (``etapa``
+    and ``coleccion``) and are NULL elsewhere, so other collections pay nothing for them.
+    """
+    values, tags = [], []
+    for c in contracts:
+        v, t = _prepared_columns(c, doc_col, gated)
+        values += v
+        tags += t
     return df.select("*", *values).select("*", *tags)
 
 
@@ -199,6 +225,10 @@ def _array_rules(v: _Val, path: Column, f: Field) -> list[Column]:
 
 def reasons_expr(contract: Contract, doc_col: str = "doc") -> Column:
     """Sorted distinct violations, reading the columns ``prepare`` added for ``contract``."""
+    return _compiled("reasons", contract, doc_col, lambda: _reasons_expr(contract, doc_col))
+
+
+def _reasons_expr(contract: Contract, doc_col: str) -> Column:
     cols = _Columns(contract, _prefix(contract))
     root = _Val(F.col(doc_col), F.lit("OBJECT"), member=lambda name: _static_val(cols, (name,)))
     parts = _object_rules(root, None, contract.fields)

@@ -41,7 +41,7 @@ def judge_rules(rows: DataFrame, contracts: Sequence[Contract] = C.ALL) -> DataF
     """
     parsed = parse_documents(rows)
     if len(contracts) > 1:
-        prepared = prepare(parsed, contracts, "doc", only_if=_is_collection)
+        prepared = prepare(parsed, contracts, "doc", gated=True)
     else:
         prepared = prepare(parsed, contracts, "doc")
     unknown = F.array(reason(F.lit(""), "contract")).cast(REASONS_TYPE)
