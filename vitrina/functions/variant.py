@@ -71,7 +71,7 @@ def is_int32(x: Column, tag: Column | None = None) -> Column:
     test = (
         F.when(t.isin(*_INTEGRAL), F.try_variant_get(x, "$", "bigint").between(INT32_MIN, INT32_MAX))
         .when(
-            t.rlike(r"^DECIMAL\(\d+,0\)$"),
+            t.startswith("DECIMAL(") & t.endswith(",0)"),
             F.try_variant_get(x, "$", "decimal(38,0)").between(INT32_MIN, INT32_MAX),
         )
         .when(t.isin(*_FLOATING), dbl.between(INT32_MIN, INT32_MAX) & (dbl == F.floor(dbl)))

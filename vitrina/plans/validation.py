@@ -102,7 +102,9 @@ def verdicts(table: DataFrame, contracts: Sequence[Contract] = C.ALL) -> DataFra
     Columns: lote, seq, etapa, coleccion, documento, recibido, ok, reasons, key, unique_path,
     status.
     """
-    return apply_unique(judged_documents(table, contracts))
+    from vitrina.session import reuse
+
+    return apply_unique(reuse(judged_documents(table, contracts)))
 
 
 def contract_verdicts(table: DataFrame, contract: Contract) -> DataFrame:

@@ -22,3 +22,24 @@ def new_store_root(spark: SparkSession, job: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, "vitrina", job, uuid.uuid4().hex)
+
+
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The session's reliable checkpoint folder, from the context or ``spark.checkpoint.dir``."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+        return configured
+    return None
+
+
+def reuse(df):
+    """``df`` materialized with a reliable checkpoint when the session names a checkpoint folder,
+    so that a result read by two branches of a plan is computed once; otherwise ``df`` itself."""
+    if checkpoint_dir(df.sparkSession) is None:
+        return df
+    return df.checkpoint(eager=True)

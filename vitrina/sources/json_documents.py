@@ -22,13 +22,12 @@ _JSON_BLANK = r"[ \t\r\n]+"
 DOC_KEY = ["lote", "seq"]
 
 
-def _closes_once_at_end(brackets: Column) -> Column:
-    """True when a bracket string returns to depth zero exactly once, at its last character.
+def _bracket_fold(brackets: Column) -> Column:
+    """Fold a bracket string into (depth at the end, times depth reached zero).
 
-    The fold keeps (depth, times depth reached zero); its lambda reads only its own arguments,
-    so the bracket string is computed once per document.
+    The lambda reads only its own arguments, so the bracket string is computed once.
     """
-    state = F.aggregate(
+    return F.aggregate(
         F.split(brackets, ""),
         F.struct(F.lit(0).alias("depth"), F.lit(0).alias("zeros")),
         lambda acc, ch: F.struct(
@@ -39,7 +38,6 @@ def _closes_once_at_end(brackets: Column) -> Column:
             ).alias("zeros"),
         ),
     )
-    return (F.length(brackets) > 0) & (state["depth"] == 0) & (state["zeros"] == 1)
 
 
 def _compact(text: Column) -> Column:
@@ -47,33 +45,47 @@ def _compact(text: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(text, _STRING_LITERAL, '""'), _JSON_BLANK, "")
 
 
-def _single_object_from_compact(compact: Column, parsed: Column) -> Column:
-    brackets = F.regexp_replace(compact, r"[^\[\]{}]", "")
-    shape = compact.startswith("{") & compact.endswith("}") & _closes_once_at_end(brackets)
+def _brackets(compact: Column) -> Column:
+    return F.regexp_replace(compact, r"[^\[\]{}]", "")
+
+
+def _shape_ok(compact: Column, brackets: Column, fold: Column, parsed: Column) -> Column:
+    """One object: it parses, starts and ends with braces, and its brackets return to depth
+    zero exactly once, at the last one."""
+    shape = (
+        compact.startswith("{")
+        & compact.endswith("}")
+        & (F.length(brackets) > 0)
+        & (fold["depth"] == 0)
+        & (fold["zeros"] == 1)
+    )
     return F.coalesce(parsed.isNotNull() & shape, F.lit(False))
 
 
 def single_object(text: Column, parsed: Column) -> Column:
     """True when ``text`` is exactly one JSON object (blank space around it allowed)."""
-    return _single_object_from_compact(_compact(text), parsed)
+    compact = _compact(text)
+    brackets = _brackets(compact)
+    return _shape_ok(compact, brackets, _bracket_fold(brackets), parsed)
 
 
 def parse_documents(df: DataFrame, text_col: str = "documento") -> DataFrame:
     """Add ``doc`` (the variant, NULL unless the text is one well-formed object) and ``ok``.
 
-    Parsing and the shape check are separate projections, so each is computed once per row.
+    Each step is its own projection (parse and blank, extract brackets, fold, verdict), so every
+    expensive expression is evaluated once per row rather than once per reference.
     """
-    staged = df.select(
-        "*",
-        F.try_parse_json(F.col(text_col)).alias("_parsed"),
-        _compact(F.col(text_col)).alias("_compact"),
-    )
-    ok = _single_object_from_compact(F.col("_compact"), F.col("_parsed"))
-    return staged.select(
-        *df.columns,
-        ok.alias("ok"),
-        F.when(ok, F.col("_parsed")).alias("doc"),
+    staged = (
+        df.select("*", F.try_parse_json(F.col(text_col)).alias("_parsed"), _compact(F.col(text_col)).alias("_compact"))
+        .select("*", _brackets(F.col("_compact")).alias("_brackets"))
+        .select("*", _bracket_fold(F.col("_brackets")).alias("_fold"))
+        .select(
+            *df.columns,
+            "_parsed",
+            _shape_ok(F.col("_compact"), F.col("_brackets"), F.col("_fold"), F.col("_parsed")).alias("ok"),
+        )
     )
+    return staged.select(*df.columns, "ok", F.when(F.col("ok"), F.col("_parsed")).alias("doc"))
 
 
 def document_rows(df: DataFrame, etapa: int | None = None, coleccion: str | None = None) -> DataFrame:
