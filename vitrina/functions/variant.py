@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vitrina.functions.shared import shared
+
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
 
@@ -29,6 +31,10 @@ ISO_DATE_OR_DATETIME = (
 OBJECT_ID = r"^[0-9a-fA-F]{24}$"
 
 
+def _false() -> Column:
+    return shared("false", lambda: F.lit(False))
+
+
 def field(v: Column, name: str) -> Column:
     """The variant value of object field ``name``; SQL NULL when absent."""
     escaped = name.replace("\\", "\\\\").replace("'", "\\'")
@@ -41,27 +47,27 @@ def type_tag(x: Column) -> Column:
 
 
 def is_null(x: Column) -> Column:
-    return F.coalesce(F.is_variant_null(x), F.lit(False))
+    return F.coalesce(F.is_variant_null(x), _false())
 
 
 def is_string(x: Column, tag: Column | None = None) -> Column:
     t = type_tag(x) if tag is None else tag
-    return F.coalesce(t == F.lit("STRING"), F.lit(False))
+    return F.coalesce(t == shared("STRING", lambda: F.lit("STRING")), _false())
 
 
 def is_object(x: Column, tag: Column | None = None) -> Column:
     t = type_tag(x) if tag is None else tag
-    return F.coalesce(t.startswith("OBJECT"), F.lit(False))
+    return F.coalesce(t.startswith("OBJECT"), _false())
 
 
 def is_array(x: Column, tag: Column | None = None) -> Column:
     t = type_tag(x) if tag is None else tag
-    return F.coalesce(t.startswith("ARRAY"), F.lit(False))
+    return F.coalesce(t.startswith("ARRAY"), _false())
 
 
 def is_number(x: Column, tag: Column | None = None) -> Column:
     t = type_tag(x) if tag is None else tag
-    return F.coalesce(t.isin(*_INTEGRAL, *_FLOATING) | t.startswith("DECIMAL"), F.lit(False))
+    return F.coalesce(t.isin(*_INTEGRAL, *_FLOATING) | t.startswith("DECIMAL"), _false())
 
 
 def is_int32(x: Column, tag: Column | None = None) -> Column:
@@ -75,9 +81,9 @@ def is_int32(x: Column, tag: Column | None = None) -> Column:
             F.try_variant_get(x, "$", "decimal(38,0)").between(INT32_MIN, INT32_MAX),
         )
         .when(t.isin(*_FLOATING), dbl.between(INT32_MIN, INT32_MAX) & (dbl == F.floor(dbl)))
-        .otherwise(F.lit(False))
+        .otherwise(_false())
     )
-    return F.coalesce(test, F.lit(False))
+    return F.coalesce(test, _false())
 
 
 def as_string(x: Column) -> Column:
@@ -99,11 +105,11 @@ def is_iso_date(x: Column, tag: Column | None = None) -> Column:
     s = as_string(x)
     shaped = s.rlike("(?d)" + ISO_DATE_OR_DATETIME)
     real = F.try_to_date(F.substring(s, 1, 10), "yyyy-MM-dd").isNotNull()
-    return F.coalesce(is_string(x, tag) & shaped & real, F.lit(False))
+    return F.coalesce(is_string(x, tag) & shaped & real, _false())
 
 
 def is_object_id(x: Column, tag: Column | None = None) -> Column:
-    return F.coalesce(is_string(x, tag) & as_string(x).rlike("(?d)" + OBJECT_ID), F.lit(False))
+    return F.coalesce(is_string(x, tag) & as_string(x).rlike("(?d)" + OBJECT_ID), _false())
 
 
 TYPE_TESTS = {

@@ -27,6 +27,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from vitrina.functions import variant as V
 from vitrina.functions.patterns import matches
+from vitrina.functions.shared import shared
 from vitrina.operators.contract import Contract, Field
 
 REASON_TYPE = StructType([StructField("path", StringType()), StructField("rule", StringType())])
@@ -34,7 +35,7 @@ REASONS_TYPE = ArrayType(REASON_TYPE, True)
 
 
 def empty_reasons() -> Column:
-    return F.array().cast(REASONS_TYPE)
+    return shared("empty_reasons", lambda: F.array().cast(REASONS_TYPE))
 
 
 def reason(path: Column, rule: str) -> Column:
@@ -159,9 +160,9 @@ def _value_rules(v: _Val, path: Column, f: Field) -> list[Column]:
     """Rules under a field known to be present and of its declared type."""
     out: list[Column] = []
     if f.pattern is not None:
-        out.append(_if(~F.coalesce(matches(V.as_string(v.x), f.pattern), F.lit(False)), path, "pattern"))
+        out.append(_if(~F.coalesce(matches(V.as_string(v.x), f.pattern), shared("false", lambda: F.lit(False))), path, "pattern"))
     if f.enum is not None:
-        out.append(_if(~F.coalesce(V.as_string(v.x).isin(*f.enum), F.lit(False)), path, "enum"))
+        out.append(_if(~F.coalesce(V.as_string(v.x).isin(*f.enum), shared("false", lambda: F.lit(False))), path, "enum"))
     if f.minimum is not None:
         out.append(_if(V.as_double(v.x) < F.lit(float(f.minimum)), path, "minimum"))
     if f.maximum is not None:

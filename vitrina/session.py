@@ -1,4 +1,4 @@
-"""Session-derived locations for jobs that write tables."""
+"""Session-derived settings: where jobs write tables and checkpoints."""
 
 from __future__ import annotations
 
