@@ -110,6 +110,26 @@ def _prepared_columns(c: Contract, doc_col: str, gated: bool):
     return _compiled(f"prepare-{gated}", c, doc_col, build)
 
 
+def compile_contracts(contracts: Sequence[Contract], doc_col: str = "doc", gated: bool = False) -> None:
+    """Build the rule and extraction expressions of ``contracts`` ahead of use, several at once.
+
+    Building is bound by round trips to the JVM, not by Python work, so contracts built on a
+    few threads at once finish several times sooner than one after another.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def build(c: Contract) -> None:
+        _prepared_columns(c, doc_col, gated)
+        reasons_expr(c, doc_col)
+
+    if len(contracts) < 2:
+        for c in contracts:
+            build(c)
+        return
+    with ThreadPoolExecutor(max_workers=min(8, len(contracts))) as pool:
+        list(pool.map(build, contracts))
+
+
 def prepare(df: DataFrame, contracts: Sequence[Contract], doc_col: str = "doc", gated: bool = False) -> DataFrame:
     """Add the value and type-tag columns the contracts' rules read.
 

@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 
 from vitrina.operators.contract import Contract
 from vitrina.operators.unique import first_per_key
-from vitrina.operators.validate import REASONS_TYPE, key_expr, prepare, prepared_columns, reason, reasons_expr
+from vitrina.operators.validate import (
+    REASONS_TYPE,
+    compile_contracts,
+    key_expr,
+    prepare,
+    prepared_columns,
+    reason,
+    reasons_expr,
+)
 from vitrina.plans import contracts as C
 from vitrina.session import reuse
 from vitrina.sources.json_documents import DOC_KEY, parse_documents
@@ -41,10 +49,9 @@ def judge_rules(rows: DataFrame, contracts: Sequence[Contract] = C.ALL) -> DataF
     unique key).  Documents of collections without a contract get ``("", "contract")``.
     """
     parsed = parse_documents(rows)
-    if len(contracts) > 1:
-        prepared = prepare(parsed, contracts, "doc", gated=True)
-    else:
-        prepared = prepare(parsed, contracts, "doc")
+    gated = len(contracts) > 1
+    compile_contracts(contracts, "doc", gated)
+    prepared = prepare(parsed, contracts, "doc", gated=gated)
     unknown = F.array(reason(F.lit(""), "contract")).cast(REASONS_TYPE)
     reasons = _dispatch(contracts, lambda c: reasons_expr(c)).otherwise(unknown)
     key = _dispatch(contracts, key_expr)
