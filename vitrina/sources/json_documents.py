@@ -4,7 +4,7 @@ A document row carries raw text.  ``try_parse_json`` gives NULL for malformed te
 repeated in any object, but it accepts trailing text after the first value (``{"a":1} {"b":2}``
 parses as ``{"a":1}``).  ``single_object`` closes that gap on the JVM: with string literals
 blanked out, the text must be one object whose closing brace is the last non-blank character and
-which holds no more brackets than the value that was parsed.
+whose brackets only return to depth zero at the very end.
 """
 
 from __future__ import annotations
@@ -22,42 +22,69 @@ _JSON_BLANK = r"[ \t\r\n]+"
 DOC_KEY = ["lote", "seq"]
 
 
+def _bracket_fold(brackets: Column) -> Column:
+    """Fold a bracket string into (depth at the end, times depth reached zero).
+
+    The lambda reads only its own arguments, so the bracket string is computed once.
+    """
+    return F.aggregate(
+        F.split(brackets, ""),
+        F.struct(F.lit(0).alias("depth"), F.lit(0).alias("zeros")),
+        lambda acc, ch: F.struct(
+            (acc["depth"] + F.when(ch.isin("{", "["), 1).otherwise(-1)).alias("depth"),
+            (
+                acc["zeros"]
+                + F.when(acc["depth"] + F.when(ch.isin("{", "["), 1).otherwise(-1) == 0, 1).otherwise(0)
+            ).alias("zeros"),
+        ),
+    )
+
+
 def _compact(text: Column) -> Column:
     """The text with string literals blanked to ``""`` and JSON blank space removed."""
     return F.regexp_replace(F.regexp_replace(text, _STRING_LITERAL, '""'), _JSON_BLANK, "")
 
 
-def _bracket_count(compact: Column) -> Column:
-    return F.length(F.regexp_replace(compact, r"[^\[\]{}]", ""))
+def _brackets(compact: Column) -> Column:
+    return F.regexp_replace(compact, r"[^\[\]{}]", "")
 
 
-def _shape_ok(compact: Column, parsed: Column) -> Column:
-    """One object: the text parses, starts and ends with a brace, and holds exactly as many
-    brackets as its first value.
-
-    ``parsed`` is the first value; written back as JSON it has the same brackets (keys may come
-    out in another order, which does not change their number).  Anything after the first value
-    that ends in a brace adds brackets, and anything else fails the closing-brace test.
-    """
-    first = _compact(F.to_json(parsed))
-    shape = compact.startswith("{") & compact.endswith("}") & (_bracket_count(compact) == _bracket_count(first))
+def _shape_ok(compact: Column, brackets: Column, fold: Column, parsed: Column) -> Column:
+    """One object: it parses, starts and ends with braces, and its brackets return to depth
+    zero exactly once, at the last one."""
+    shape = (
+        compact.startswith("{")
+        & compact.endswith("}")
+        & (F.length(brackets) > 0)
+        & (fold["depth"] == 0)
+        & (fold["zeros"] == 1)
+    )
     return F.coalesce(parsed.isNotNull() & shape, F.lit(False))
 
 
 def single_object(text: Column, parsed: Column) -> Column:
     """True when ``text`` is exactly one JSON object (blank space around it allowed)."""
-    return _shape_ok(_compact(text), parsed)
+    compact = _compact(text)
+    brackets = _brackets(compact)
+    return _shape_ok(compact, brackets, _bracket_fold(brackets), parsed)
 
 
 def parse_documents(df: DataFrame, text_col: str = "documento") -> DataFrame:
     """Add ``doc`` (the variant, NULL unless the text is one well-formed object) and ``ok``.
 
-    Parsing and blanking are one projection and the verdict another, so each expensive
-    expression is evaluated once per row rather than once per reference.
+    Each step is its own projection (parse and blank, extract brackets, fold, verdict), so every
+    expensive expression is evaluated once per row rather than once per reference.
     """
-    staged = df.select(
-        "*", F.try_parse_json(F.col(text_col)).alias("_parsed"), _compact(F.col(text_col)).alias("_compact")
-    ).select(*df.columns, "_parsed", _shape_ok(F.col("_compact"), F.col("_parsed")).alias("ok"))
+    staged = (
+        df.select("*", F.try_parse_json(F.col(text_col)).alias("_parsed"), _compact(F.col(text_col)).alias("_compact"))
+        .select("*", _brackets(F.col("_compact")).alias("_brackets"))
+        .select("*", _bracket_fold(F.col("_brackets")).alias("_fold"))
+        .select(
+            *df.columns,
+            "_parsed",
+            _shape_ok(F.col("_compact"), F.col("_brackets"), F.col("_fold"), F.col("_parsed")).alias("ok"),
+        )
+    )
     return staged.select(*df.columns, "ok", F.when(F.col("ok"), F.col("_parsed")).alias("doc"))
 
 
