@@ -123,22 +123,32 @@ def link_fingerprints(codes: DataFrame, bits: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 3, bits: int = 2) -> DataFrame:
-    """One row ``(key, fingerprint, component)`` for every row of ``docs``.
+    """One row ``(key, fingerprint, component, text_hash)`` for every row of ``docs``.
 
     ``component`` is the smallest key among all documents that can be reached over links, where
     fingerprints link if they differ in ``bits`` bits or fewer.  Null, empty and blank texts have
     fingerprint zero and link like any other.  A null key never is the smallest, unless a
-    component has no other.  Copies are reduced to one fingerprint before anything is compared.
+    component has no other.  ``text_hash`` tells rows with one key apart.  Copies are reduced to one fingerprint before anything is compared.
     """
     @F.pandas_udf("bigint")
     def hashed(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: fingerprint(t, words)).astype("int64")
 
     # An empty text hashes like a null one, and Arrow hands missing bytes on as None.
-    own = settle(docs.select(F.col(key), hashed(F.coalesce(F.col(text), F.lit("")).cast("binary")).alias("fingerprint")))
+    own = settle(docs.select(F.col(key), F.xxhash64(text).alias("text_hash"), hashed(F.coalesce(F.col(text), F.lit("")).cast("binary")).alias("fingerprint")))
     codes = settle(own.groupBy(F.col("fingerprint").alias("code")).agg(F.min(key).alias("least")))
     joined = components(link_fingerprints(codes.select("code"), bits))
     classes = codes.join(joined, codes["code"] == joined["node"], "left").select("code", "least", F.coalesce("component", "code").alias("root"))
     smallest = classes.groupBy("root").agg(F.min("least").alias("component"))
     named = classes.join(smallest, "root").select(F.col("code").alias("fingerprint"), "component")
-    return own.join(named, "fingerprint").select(key, "fingerprint", "component")
+    return own.join(named, "fingerprint").select(key, "fingerprint", "component", "text_hash")
+
+
+def keep_first_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 3, bits: int = 2) -> DataFrame:
+    """``docs`` without the near-duplicates of a document with a smaller key.
+
+    Documents without a key stay.  Rows that repeat key and text are one document: they stay alike.
+    """
+    found = near_duplicates(docs, key, text, words, bits).where(F.col(key) != F.col("component"))
+    gone = found.select(F.xxhash64(key, "text_hash").alias("gone")).distinct()
+    return docs.join(gone, F.xxhash64(docs[key], F.xxhash64(docs[text])) == gone["gone"], "left_anti")
