@@ -127,8 +127,10 @@ class WordEncoder:
         return " ".join(self.names[ids])
 
 
-#: One encoder for each vocabulary in a worker, kept from task to task.
-encoder = lru_cache(maxsize=2)(WordEncoder)
+@lru_cache(maxsize=2)
+def encoder(config: str) -> WordEncoder:
+    """The encoder of a vocabulary, kept by a worker from task to task."""
+    return WordEncoder(config)
 
 
 def encoded(text: Column, config: str) -> Column:

@@ -15,8 +15,9 @@ BOILERPLATE = (
     "enable javascript", "javascript is disabled", "lorem ipsum", "sign up for our newsletter",
     "alle rechte vorbehalten", "tous droits réservés", "todos los derechos reservados",
 )
-#: A menu: three or more short labels between separators, and nothing else.
-MENU = r"^\s*[^|>»·•]{1,30}(?:\s*[|>»·•]\s*[^|>»·•]{1,30}){2,}\s*$"
+#: A menu: three or more short labels between separators, and nothing else.  Nothing in it can match
+#: in two ways, so a line takes time in proportion to its length.
+MENU = r"^(?:[^|>»·•]{1,32}+[|>»·•]){2,}+[^|>»·•]{0,32}+$"
 #: A label: at most three words and no punctuation mark.
 LABEL = r"^\s*[^\s.!?:;,…。！？]+(?:\s+[^\s.!?:;,…。！？]+){0,2}\s*$"
 #: A character that is neither letter, mark, digit nor white space.
@@ -32,10 +33,11 @@ def line_failure(line: Column) -> Column:
     ``punctuation`` means a short label without any punctuation mark, or a line of which two
     fifths or more are signs.  A blank line never fails.
     """
-    lower = F.lower(line)
+    # The array gives the lower-case line a name, so that it is made once for all phrases.
+    furniture = F.exists(F.array(F.lower(line)), lambda low: reduce(Column.__or__, (F.contains(low, F.lit(p)) for p in BOILERPLATE)))
     return (
         F.when(~line.rlike(WORD), F.lit(None).cast("string"))
-        .when(reduce(Column.__or__, (F.contains(lower, F.lit(p)) for p in BOILERPLATE)), "boilerplate")
+        .when(furniture, "boilerplate")
         .when(line.rlike(MENU), "navigation")
         .when(line.rlike(LABEL) | (F.regexp_count(line, F.lit(SIGN)) * 5 >= F.length(line) * 2), "punctuation")
     )
@@ -72,52 +74,47 @@ def judge_documents(
     is judged by itself, so repeated rows get equal verdicts.  An existing column ``quality`` is
     replaced.  Everything is one projection: no shuffle, whatever the size of the table.
     """
-    work = unused_name(docs, "work")
-    w = {f: F.col(f"{work}.{f}") for f in ("words", "lines", "good", "grams", "high", "low", "places")}
+    # Columns of their own, not fields of a struct: Spark computes a column once, but would work out
+    # a field anew wherever it is used.
+    names = ("words", "lines", "good", "grams", "high", "low", "places", "cleaned", "repeated")
+    own = {name: unused_name(docs, f"own_{name}") for name in names}
+    c = {name: F.col(column) for name, column in own.items()}
     whole = F.coalesce(F.col(text), F.lit(""))
+    n = F.size(c["words"])
 
-    def keep(**fields: Column) -> Column:
-        return F.struct(*(c.alias(name) for name, c in fields.items()))
-
-    n = F.size(w["words"])
     step = docs.select(
-        *(c for c in docs.columns if c.lower() != "quality"),
-        keep(words=F.regexp_extract_all(whole, F.lit(WORD), F.lit(0)), lines=F.split(whole, "\n")).alias(work),
+        *(x for x in docs.columns if x.lower() != "quality"),
+        F.regexp_extract_all(whole, F.lit(WORD), F.lit(0)).alias(own["words"]), F.split(whole, "\n").alias(own["lines"]),
     )
     # A three-word window is known by one 64-bit hash.  Sorting its upper and its lower 36 bits,
     # each with the window's place, makes equal windows neighbours in both arrays.
-    step = step.withColumn(work, keep(
-        words=w["words"], lines=w["lines"],
-        good=F.filter(w["lines"], lambda x: line_failure(x).isNull()),
-        grams=F.transform(
-            F.slice(w["words"], F.lit(1), F.greatest(n - 2, F.lit(0))),
-            lambda x, i: F.xxhash64(x, F.get(w["words"], i + 1), F.get(w["words"], i + 2)),
+    step = step.withColumns({
+        own["good"]: F.filter(c["lines"], lambda x: line_failure(x).isNull()),
+        own["grams"]: F.transform(
+            F.slice(c["words"], F.lit(1), F.greatest(n - 2, F.lit(0))),
+            lambda x, i: F.xxhash64(x, F.get(c["words"], i + 1), F.get(c["words"], i + 2)),
         ),
-    ))
-    step = step.withColumn(work, keep(
-        words=w["words"], lines=w["lines"], good=w["good"],
-        high=F.sort_array(F.transform(w["grams"], lambda g, i: g.bitwiseAND(F.lit(_VALUE)).bitwiseOR(i.cast("long")))),
-        low=F.sort_array(F.transform(w["grams"], lambda g, i: F.shiftleft(g, 28).bitwiseOR(i.cast("long")))),
-    ))
-    step = step.withColumn(work, keep(
-        words=w["words"], lines=w["lines"], good=w["good"],
-        places=F.sort_array(F.array_intersect(_repeated_places(w["high"]), _repeated_places(w["low"]))),
-    ))
-    full = F.filter(w["lines"], lambda x: x.rlike(WORD))
-    covered = F.transform(w["places"], lambda p, i: F.least(F.lit(3), F.coalesce(F.get(w["places"], i + 1) - p, F.lit(3))))
-    step = step.withColumn(work, keep(
-        n_words=n.cast("long"),
-        word_chars=F.length(F.array_join(w["words"], "")).cast("long"),
-        n_symbols=F.regexp_count(whole, F.lit(r"[#*$%&|<>]")).cast("long"),
-        n_dup_lines=(F.size(full) - F.size(F.array_distinct(full))).cast("long"),
-        n_repeat_words=F.aggregate(covered, F.lit(0).cast("long"), lambda a, x: a + x),
-        cleaned=F.when(F.col(text).isNotNull(), F.array_join(w["good"], "\n")),
-    ))
-    q = {f: F.col(f"{work}.{f}") for f in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "cleaned")}
-    failed = (q["n_words"] < min_words) | (q["n_repeat_words"] > max_repeated * q["n_words"])
-    lost = F.when(F.length(whole) > 0, 1 - F.length(q["cleaned"]) / F.length(whole)).otherwise(0.0)
-    step = step.withColumn(work, keep(**q, base_failed=failed, lost=lost))
+    })
+    step = step.withColumns({
+        own["high"]: F.sort_array(F.transform(c["grams"], lambda g, i: g.bitwiseAND(F.lit(_VALUE)).bitwiseOR(i.cast("long")))),
+        own["low"]: F.sort_array(F.transform(c["grams"], lambda g, i: F.shiftleft(g, 28).bitwiseOR(i.cast("long")))),
+        own["cleaned"]: F.when(F.col(text).isNotNull(), F.array_join(c["good"], "\n")),
+    })
+    step = step.withColumn(own["places"], F.sort_array(F.array_intersect(_repeated_places(c["high"]), _repeated_places(c["low"]))))
+    covered = F.transform(c["places"], lambda p, i: F.least(F.lit(3), F.coalesce(F.get(c["places"], i + 1) - p, F.lit(3))))
+    step = step.withColumn(own["repeated"], F.aggregate(covered, F.lit(0).cast("long"), lambda a, x: a + x))
+
+    full = F.filter(c["lines"], lambda x: x.rlike(WORD))
+    failed = (n < min_words) | (c["repeated"] > max_repeated * n)
+    lost = F.when(F.length(whole) > 0, 1 - F.length(c["cleaned"]) / F.length(whole)).otherwise(0.0)
     return step.select(
-        *(c for c in step.columns if c != work),
-        F.col(work).withField("kept", ~F.col(f"{work}.base_failed") & (F.col(f"{work}.lost") <= max_lost)).alias("quality"),
+        *(x for x in step.columns if x not in own.values()),
+        F.struct(
+            n.cast("long").alias("n_words"),
+            F.length(F.array_join(c["words"], "")).cast("long").alias("word_chars"),
+            F.regexp_count(whole, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
+            (F.size(full) - F.size(F.array_distinct(full))).cast("long").alias("n_dup_lines"),
+            c["repeated"].alias("n_repeat_words"),
+            c["cleaned"].alias("cleaned"), failed.alias("base_failed"), lost.alias("lost"), (~failed & (lost <= max_lost)).alias("kept"),
+        ).alias("quality"),
     )

@@ -145,26 +145,26 @@ def find_secrets(docs: DataFrame, text: str = "text", rate: float = 0.05) -> Dat
     bar = F.lit(STEPS)
     if steps:
         bar_of = F.create_map(*(F.lit(x) for pair in sorted(steps.items()) for x in pair))
-    work = unused_name(docs, "work")
+    own_shaped, own_tested = unused_name(docs, "own_shaped"), unused_name(docs, "own_tested")
     whole = F.coalesce(F.col(text), F.lit(""))
     shaped = F.concat(*(_spans(whole, p, kind, group, least) for kind, (p, group, least) in SHAPES.items()))
     out = docs.select(
         *(c for c in docs.columns if c.lower() != "secrets"),
-        F.struct(shaped.alias("shaped"), _tested(whole).alias("tested")).alias(work),
+        shaped.alias(own_shaped), _tested(whole).alias(own_tested),
     )
-    passed = F.filter(F.col(f"{work}.tested"), lambda t: (
+    passed = F.filter(F.col(own_tested), lambda t: (
         (t["step"] < (F.coalesce(F.element_at(bar_of, t["group"]), bar) if steps else bar))
-        & ~F.exists(F.col(f"{work}.shaped"), lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))
+        & ~F.exists(F.col(own_shaped), lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))
     ))
     kinds = [*SHAPES, "random"]
     ranked = F.array_sort(F.concat(
-        F.transform(F.col(f"{work}.shaped"), lambda s: F.struct(
+        F.transform(F.col(own_shaped), lambda s: F.struct(
             s["start"].alias("start"), F.array_position(F.array(*map(F.lit, kinds)), s["kind"]).alias("rank"), s["end"].alias("end"), s["kind"].alias("kind"))),
         F.transform(passed, lambda t: F.struct(
             t["start"].alias("start"), F.lit(len(kinds)).cast("long").alias("rank"), t["end"].alias("end"), F.lit("random").alias("kind"))),
     ))
     plain = F.transform(ranked, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
-    return out.select(*(c for c in out.columns if c != work), plain.alias("secrets"))
+    return out.select(*(c for c in out.columns if c not in (own_shaped, own_tested)), plain.alias("secrets"))
 
 
 def redacted(text: Column, secrets: Column, mark: str = "<secret>") -> Column:
