@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: The characters that separate words: space and the control characters from tab to return.
@@ -29,6 +29,15 @@ def settle(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def made_once(value: Column) -> Column:
+    """``value`` as a generated column of one row each.
+
+    Spark moves filters on computed columns down to the scan by copying the computation into them,
+    and does so again for each column that it rests on.  It does not move them past a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def unused_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, with underscores in front until ``df`` has no column of that name in any case."""
     taken = {c.lower() for c in df.columns}

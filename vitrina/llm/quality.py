@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrina.llm.common import WORD, unused_name
+from vitrina.llm.common import WORD, made_once, unused_name
 
 #: Phrases that mark a line as page furniture wherever they stand, in lower case.
 BOILERPLATE = (
@@ -109,12 +109,12 @@ def judge_documents(
     lost = F.when(F.length(whole) > 0, 1 - F.length(c["cleaned"]) / F.length(whole)).otherwise(0.0)
     return step.select(
         *(x for x in step.columns if x not in own.values()),
-        F.struct(
+        made_once(F.struct(
             n.cast("long").alias("n_words"),
             F.length(F.array_join(c["words"], "")).cast("long").alias("word_chars"),
             F.regexp_count(whole, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
             (F.size(full) - F.size(F.array_distinct(full))).cast("long").alias("n_dup_lines"),
             c["repeated"].alias("n_repeat_words"),
             c["cleaned"].alias("cleaned"), failed.alias("base_failed"), lost.alias("lost"), (~failed & (lost <= max_lost)).alias("kept"),
-        ).alias("quality"),
+        )).alias("quality"),
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrina.llm.common import unused_name
+from vitrina.llm.common import made_once, unused_name
 
 #: Known shapes in the order in which spans at one place are listed: pattern, the group whose
 #: length counts, and the least length.
@@ -164,7 +164,7 @@ def find_secrets(docs: DataFrame, text: str = "text", rate: float = 0.05) -> Dat
             t["start"].alias("start"), F.lit(len(kinds)).cast("long").alias("rank"), t["end"].alias("end"), F.lit("random").alias("kind"))),
     ))
     plain = F.transform(ranked, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
-    return out.select(*(c for c in out.columns if c not in (own_shaped, own_tested)), plain.alias("secrets"))
+    return out.select(*(c for c in out.columns if c not in (own_shaped, own_tested)), made_once(plain).alias("secrets"))
 
 
 def redacted(text: Column, secrets: Column, mark: str = "<secret>") -> Column:
