@@ -104,3 +104,65 @@ def test_collection_scan_reads_what_the_load_accepted(spark, data_root, scratch_
     accepted = statuses.where("status = 'accepted' AND etapa = 3 AND coleccion = 'clientes'").select("lote", "seq")
     scanned = store.collection_scan(spark, scratch_dir, 3, "clientes")
     assert sorted(scanned.select("lote", "seq").collect()) == sorted(accepted.collect())
+
+
+def _batch(spark, lote, texts):
+    rows = [(lote, i + 1, 3, "clientes", t) for i, t in enumerate(texts)]
+    return spark.createDataFrame(rows, "lote bigint, seq int, etapa int, coleccion string, documento string").withColumn(
+        "recibido", F.lit("2024-01-01").cast("timestamp"))
+
+
+def test_a_store_takes_a_load_after_one_without_accepted_documents(spark, scratch_dir):
+    # Broken texts made up for this test: nothing of the first load is stored.
+    assert {s for s, _ in _as_dict(loading.load_batches(_batch(spark, 1, ["{", "["]), scratch_dir)).values()} == {"rejected", "not_attempted"}
+    assert len(_as_dict(loading.load_batches(_batch(spark, 2, ["{"]), scratch_dir))) == 1
+    assert store.stored(spark, scratch_dir).count() == 0
+    assert sum(r.n for r in loading.load_counts(spark, scratch_dir).collect()) == 3
+
+
+def test_a_half_written_run_is_finished_by_the_next_load(spark, data_root, scratch_dir):
+    import os
+
+    table = spark.read.parquet(f"{data_root}/sf0.001/documentos_json.parquet")
+    loading.load_batches(table, scratch_dir)
+    before = store.stored(spark, scratch_dir).count()
+    run = os.listdir(f"{scratch_dir}/{store.RUNS}")[0]
+    os.rename(f"{scratch_dir}/{store.BATCH_LOG}/{run}", f"{scratch_dir}/unlogged")  # as if the load had stopped before its last step
+    assert loading.load_batches(table, scratch_dir).count() == 0
+    assert store.stored(spark, scratch_dir).count() == before
+    assert os.path.exists(f"{scratch_dir}/{store.BATCH_LOG}/{run}")
+
+
+def test_a_batch_split_over_files_streams_whole(spark, data_root, scratch_dir):
+    import os
+
+    table = spark.read.parquet(f"{data_root}/sf0.001/documentos_json.parquet").where("etapa = 3 and coleccion = 'productos'").dropDuplicates(["lote", "seq"])
+    expected = _as_dict(loading.load_batches(table, os.path.join(scratch_dir, "batch")))
+    source = os.path.join(scratch_dir, "source")
+    for part in ("seq <= 3", "seq > 3"):
+        table.where(part).coalesce(1).write.mode("append").parquet(source)
+    stream_root = os.path.join(scratch_dir, "stream")
+    run_stream_load(stream_documents(spark, source, max_files_per_trigger=1), stream_root)
+    got = _as_dict(stream_load_result(spark, stream_root))
+    assert got.keys() == expected.keys() and len(got) > 0
+    assert {k: s for k, (s, _) in got.items() if k[1] <= 3} == {k: s for k, (s, _) in expected.items() if k[1] <= 3}
+
+
+def test_counts_do_not_depend_on_where_loads_are_cut(spark, data_root):
+    from vitrina.plans import jobs
+
+    root = f"{data_root}/sf0.001"
+    counts = [sorted(jobs.load_counts(spark, root, day).collect()) for day in ("2023-01-01", "1999-01-01")]
+    assert counts[0] == counts[1]
+    assert sum(r.n for r in counts[0]) == spark.read.parquet(f"{root}/documentos_json.parquet").select("lote", "seq").distinct().count()
+
+
+def test_a_dropped_collection_comes_back_empty(spark):
+    name = "dropped_categories"
+    for _ in range(2):
+        store.create_collection(spark, name, C.V1_CUSTOMERS)
+        assert spark.table(name).isEmpty()
+        columns = ", ".join("null" for _ in spark.table(name).columns)
+        spark.sql(f"insert into {name} values ({columns})")
+        assert spark.table(name).count() == 1
+        store.drop_collection(spark, name)

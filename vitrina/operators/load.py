@@ -52,7 +52,6 @@ def ordered_load(
     order: Column,
     state_dir: str,
     held_keys: DataFrame | None = None,
-    max_rounds: int | None = None,
 ) -> DataFrame:
     """Statuses of an ordered load.
 
@@ -136,7 +135,7 @@ def ordered_load(
             .count()
         )
         cuts = new_cuts
-        if changed == 0 or (max_rounds is not None and round_no >= max_rounds):
+        if changed == 0:
             break
 
     final = docs.join(cuts.withColumnRenamed("_cut", "_dyn_cut"), "lote", "left").withColumn(
@@ -159,12 +158,3 @@ def ordered_load(
     )
     out = final.withColumn("status", status).withColumn("reasons", reasons)
     return out.drop("_valid", "_keyed", "_repeat", "_static_fail", "_static_cut", "_dyn_cut", "_cut", "_order")
-
-
-def stored_keys(collections: DataFrame) -> DataFrame:
-    """``etapa, coleccion, key`` of documents already stored in the collection tables."""
-    return collections.where(F.col("unique_path").isNotNull()).select(*COLLECTION, "key").distinct()
-
-
-def count_by_status(statuses: DataFrame, by: Sequence[str] = COLLECTION) -> DataFrame:
-    return statuses.groupBy(*by, "status").agg(F.count(F.lit(1)).alias("n"))

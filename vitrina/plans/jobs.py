@@ -142,14 +142,13 @@ def create_collection(spark, root):
         (r["etapa"], r["coleccion"])
         for r in _docs(spark, root).select("etapa", "coleccion").distinct().collect()
     ]
-    location = new_store_root(spark, "create_collection")
     parts = []
     for etapa, coleccion in sorted(present):
         if (etapa, coleccion) not in C.BY_COLLECTION:
             continue
         contract = C.BY_COLLECTION[(etapa, coleccion)]
         name = f"v{etapa}_{coleccion}"
-        desc = store.create_collection(spark, name, contract, f"{location}/{name}")
+        desc = store.create_collection(spark, name, contract)
         parts.append(
             desc.where(~F.col("col_name").startswith("#") & (F.col("col_name") != ""))
             .select(F.lit(name).alias("tabla"), "col_name", "data_type", "comment")
@@ -165,7 +164,7 @@ def drop_collection(spark, root):
     second time with the table already absent) and report what the catalog held at each step."""
     location = new_store_root(spark, "drop_collection")
     name = "v3_clientes_drop"
-    store.create_collection(spark, name, C.CUSTOMERS, f"{location}/{name}")
+    store.create_collection(spark, name, C.CUSTOMERS)
     loaded = loading.load_batches(
         _docs(spark, root).where((F.col("etapa") == 3) & (F.col("coleccion") == "clientes")), location, [C.CUSTOMERS]
     )
@@ -195,6 +194,17 @@ def load_document_batches(spark, root):
     return loading.load_document_batches(spark, root, new_store_root(spark, "load_document_batches"))
 
 
+def load_counts(spark, root, cut_off="2023-01-01"):
+    """Documents by collection and status after two loads into one store: first the batches that
+    arrived before ``cut_off``, then all."""
+    store_root = new_store_root(spark, "load_counts")
+    rows = _docs(spark, root)
+    early = rows.groupBy("lote").agg(F.min("recibido").alias("first")).where(F.col("first") < F.lit(cut_off).cast("timestamp"))
+    loading.load_batches(rows.join(early, "lote", "left_semi"), store_root)
+    loading.load_batches(rows, store_root)
+    return loading.load_counts(spark, store_root)
+
+
 def stream_load_documents(spark, root):
     store_root = new_store_root(spark, "stream_load_documents")
     from vitrina.sources.tables import table_path
@@ -281,3 +291,11 @@ active_discounts_on_date = lookups.active_discounts_on_date
 compound_lookup = lookups.compound_lookup
 array_value_lookup = lookups.array_value_lookup
 embedded_lookup = lookups.embedded_lookup
+
+
+def suppliers_by_address_id(spark, root):
+    return lookups.suppliers_by_address_id(spark, root)
+
+
+def reviews_of_listed_products(spark, root):
+    return lookups.reviews_of_listed_products(spark, root)

@@ -3,8 +3,9 @@
 Every job judges documents with ``vitrina.plans.validation``, stages the run's verdicts once
 (``<root>/_runs/run_id=<id>``, which also cuts the lineage), then appends accepted documents to
 the collection tables, rejected ones to the quarantine and finally the batches to the batch log
-(see ``vitrina.sources.collections``).  Batches already in the log are skipped, so a batch
-delivered twice, or a rerun after a stop, loads nothing twice.
+(see ``vitrina.sources.collections``).  Documents already in the log are skipped by batch and
+position, so a batch delivered twice, or a rerun after a stop, loads nothing twice, and a batch that
+arrives in parts loads whole.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from vitrina.operators.contract import Contract
 from vitrina.operators.load import ordered_load
+from vitrina.operators.validate import REASONS_TYPE, reason
 from vitrina.plans import contracts as C
 from vitrina.plans.validation import apply_unique, judged_documents
 from vitrina.sources import collections as store
@@ -46,20 +48,25 @@ def load_batches(
 
     Ordered loads stop each batch at its first failure (later documents are 'not_attempted');
     unordered loads keep every valid document whose unique key is free.  Keys already stored
-    under ``root`` count as held.
+    under ``root`` count as held.  Where an earlier part of a batch has failed, an ordered load does
+    not attempt the documents after that place.
     """
     spark = rows.sparkSession
     store.recover(spark, root)
-    logged = store.batch_log(spark, root).select("lote").distinct()
-    judged = judged_documents(rows, contracts).join(logged, "lote", "left_anti")
+    log = store.batch_log(spark, root)
+    judged = judged_documents(rows, contracts).join(log.select("lote", "seq"), ["lote", "seq"], "left_anti")
     judged_path = os.path.join(root, store.STATE, f"judged-{uuid.uuid4().hex}")
     judged.write.mode("overwrite").parquet(judged_path)
     judged = spark.read.parquet(judged_path)
     held = store.stored(spark, root).where(F.col("unique_path").isNotNull()).select("etapa", "coleccion", "key")
     if ordered:
+        failed = log.where("status = 'rejected'").groupBy("lote").agg(F.min("seq").alias("_failed_at"))
+        judged = judged.join(failed, "lote", "left")
+        after = F.coalesce(F.col("seq") > F.col("_failed_at"), F.lit(False))
+        stopped = judged.where(after).withColumn("status", F.lit("not_attempted")).withColumn("reasons", F.array().cast(REASONS_TYPE))
         statuses = ordered_load(
-            judged, order if order is not None else arrival_order(), os.path.join(root, store.STATE), held
-        )
+            judged.where(~after), order if order is not None else arrival_order(), os.path.join(root, store.STATE), held
+        ).unionByName(stopped)
     else:
         statuses = _unordered(judged, held)
     run_id = uuid.uuid4().hex
@@ -73,22 +80,26 @@ def load_batches(
 
 
 def _unordered(judged: DataFrame, held: DataFrame) -> DataFrame:
-    """Unique keys among valid documents in (lote, seq) order; a stored key is always taken."""
+    """Unique keys among valid documents in (lote, seq) order; a stored key is always taken.
+
+    Only valid documents of collections with a unique key meet the stored keys; what they lose is
+    carried back by batch and position.
+    """
     out = apply_unique(judged)
-    held_keys = held.distinct().withColumn("_held", F.lit(True))
+    keyed = out.where("status = 'accepted' and unique_path is not null")
+    held_keys = held.distinct()
     cond = (
-        (out["etapa"] == held_keys["etapa"])
-        & (out["coleccion"] == held_keys["coleccion"])
-        & out["key"].eqNullSafe(held_keys["key"])
+        (keyed["etapa"] == held_keys["etapa"])
+        & (keyed["coleccion"] == held_keys["coleccion"])
+        & keyed["key"].eqNullSafe(held_keys["key"])
     )
-    j = out.join(held_keys, cond, "left").select(out["*"], F.coalesce(held_keys["_held"], F.lit(False)).alias("_held"))
-    taken = F.col("_held") & (F.col("status") == "accepted") & F.col("unique_path").isNotNull()
-    from vitrina.operators.validate import REASONS_TYPE, reason
-
+    taken = keyed.join(held_keys, cond, "left_semi").select("lote", "seq", F.lit(True).alias("_taken"))
+    unique_reason = F.array(reason(F.col("unique_path"), "unique")).cast(REASONS_TYPE)
     return (
-        j.withColumn("reasons", F.when(taken, F.array(reason(F.col("unique_path"), "unique")).cast(REASONS_TYPE)).otherwise(F.col("reasons")))
-        .withColumn("status", F.when(taken, F.lit("rejected")).otherwise(F.col("status")))
-        .drop("_held")
+        out.join(taken, ["lote", "seq"], "left")
+        .withColumn("reasons", F.when(F.col("_taken"), unique_reason).otherwise(F.col("reasons")))
+        .withColumn("status", F.when(F.col("_taken"), F.lit("rejected")).otherwise(F.col("status")))
+        .drop("_taken")
     )
 
 
@@ -107,12 +118,7 @@ def load_document_batches(spark: SparkSession, root: str, store_root: str) -> Da
 
 def load_counts(spark: SparkSession, store_root: str) -> DataFrame:
     """Documents per collection and status across all runs under ``store_root``."""
-    runs = store.read_if_exists(
-        spark,
-        os.path.join(store_root, store.RUNS),
-        "lote bigint, seq int, etapa int, coleccion string, status string, run_id string",
-    )
-    return runs.groupBy("etapa", "coleccion", "status").agg(F.count(F.lit(1)).alias("n"))
+    return store.batch_log(spark, store_root).groupBy("etapa", "coleccion", "status").agg(F.count(F.lit(1)).alias("n"))
 
 
 def insert_many_ordered(spark: SparkSession, root: str, store_root: str) -> DataFrame:

@@ -7,13 +7,11 @@ per-row list predicates.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.functions import variant as V
-from vitrina.operators.lookups import active_on, by_compound, by_key, clustered_write, in_period
+from vitrina.operators.lookups import active_on, by_compound, by_key, by_keys, clustered_write, in_period
 from vitrina.sources.json_documents import DOC_KEY, parse_documents
 from vitrina.sources.tables import DOCUMENT_BATCHES, read_table
 
@@ -107,5 +105,23 @@ def embedded_lookup(spark: SparkSession, root: str, estado=None, municipio=None,
     return suppliers_with_address(parsed, estado, municipio, pais)
 
 
-def parse_day(value) -> dt.date:
-    return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
+def suppliers_by_address_id(spark: SparkSession, root: str, address_id: str | None = None) -> DataFrame:
+    """Supplier documents that embed the address ``address_id``, each once, as they were sent.
+
+    Without a parameter, the first address id of the earliest document that has one is looked up.
+    """
+    parsed = _suppliers_v3(spark, root)
+    ids = F.transform(
+        V.as_array(V.field(F.col("doc"), "direcciones")),
+        lambda e: F.when(V.is_string(V.field(e, "id_direcciones")), V.as_string(V.field(e, "id_direcciones"))),
+    )
+    found = parsed.select(*DOC_KEY, "documento", F.filter(ids, lambda x: x.isNotNull()).alias("_ids")).dropDuplicates(DOC_KEY)
+    if address_id is None:
+        address_id = _first_of(found.select(*DOC_KEY, F.get("_ids", 0).alias("_id")), "_id")
+    return found.where(F.array_contains("_ids", F.lit(address_id).cast("string"))).select(*DOC_KEY, "documento")
+
+
+def reviews_of_listed_products(spark: SparkSession, root: str) -> DataFrame:
+    """All reviews of the products that are marked as defective."""
+    listed = read_table(spark, root, "productos").where("estado_producto = 'defectuoso'").select("id_producto")
+    return by_keys(read_table(spark, root, "resenas"), "id_producto", listed)

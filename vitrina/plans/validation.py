@@ -75,8 +75,7 @@ def judged_documents(table: DataFrame, contracts: Sequence[Contract] = C.ALL) ->
     wanted = None
     for c in contracts:
         wanted = _is_collection(c) if wanted is None else wanted | _is_collection(c)
-    rows = table if len(contracts) == len(C.ALL) else table.where(wanted)
-    return judge_rules(rows, contracts).dropDuplicates(DOC_KEY)
+    return judge_rules(table.where(wanted), contracts).dropDuplicates(DOC_KEY)
 
 
 def _is_collection(c: Contract) -> Column:
