@@ -149,4 +149,5 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     """``captures`` with ``original``: for a revisit, the ``metadata`` and ``payload_bytes`` of the response it refers to."""
     held = captures.where("type = 'response'").groupBy(F.col("record_id").alias("refers_to")).agg(
         F.min(F.struct("metadata", "payload_bytes")).alias("original"))
-    return captures.join(held, "refers_to", "left")
+    revisits = captures.where("refers_to is not null").join(held, "refers_to", "left")
+    return revisits.unionByName(captures.where("refers_to is null"), allowMissingColumns=True)
