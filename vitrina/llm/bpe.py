@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 #: Added to the last character of a word, so that "ends a word" is part of the character itself.
 END = 0x1000
 #: Parts of texts remembered by a worker before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 
 
 def byte_letters() -> list[str]:
@@ -56,7 +56,8 @@ class WordEncoder:
             spelled = body if body == token else body[:-1] + chr(ord(body[-1]) + END)
             self.matches.add_word(spelled, (i, len(spelled)))
         self.matches.make_automaton()
-        self.fitting: dict[tuple[int, int], bool] = {}
+        self.fitting: dict[int, bool] = {}
+        self.known_pieces: dict[str, bytes] = {}
         self.seen: dict[str, bytes] = {}
 
     def fits(self, a: int, b: int) -> bool:
@@ -65,9 +66,7 @@ class WordEncoder:
         Runs the merging backwards: undo whichever token was born later, and see whether the two
         neighbours at the border would have merged before that.  Of equal merges the left one is first.
         """
-        pair = a, b
-        if (known := self.fitting.get(pair)) is not None:
-            return known
+        pair = a << 32 | b
         before, apart = len(self.born), True
         while apart:
             apart = self.merged.get((a, b), before) >= before
@@ -77,7 +76,7 @@ class WordEncoder:
                 before, b = self.born[b] + 1, self.halves[b][0]
             else:
                 break
-        if len(self.fitting) > 4 * REMEMBERED:
+        if len(self.fitting) > 2 * REMEMBERED:
             self.fitting.clear()
         self.fitting[pair] = apart
         return apart
@@ -90,32 +89,51 @@ class WordEncoder:
         """
         spelled = "".join(map(self.letters.__getitem__, piece.encode()))
         spelled = spelled[:-1] + chr(ord(spelled[-1]) + END)
-        last: list[tuple[int, int] | None] = [None] * (len(spelled) + 1)
+        last, back = [-1] * (len(spelled) + 1), [0] * (len(spelled) + 1)
+        known = self.fitting.get
         for end, (token, length) in self.matches.iter(spelled):
-            start = end + 1 - length
-            if last[end + 1] is None and (start == 0 or (last[start] is not None and self.fits(last[start][0], token))):
-                last[end + 1] = token, start
+            end += 1
+            if last[end] >= 0:
+                continue
+            start = end - length
+            if start:
+                before = last[start]
+                if before < 0:
+                    continue
+                fits = known(before << 32 | token)
+                if not (self.fits(before, token) if fits is None else fits):
+                    continue
+            last[end], back[end] = token, start
         found, at = [], len(spelled)
         while at:
-            token, at = last[at]
-            found.append(token)
+            found.append(last[at])
+            at = back[at]
         return found[::-1]
 
+    def _piece(self, piece: str) -> bytes:
+        if len(self.known_pieces) > REMEMBERED:
+            self.known_pieces.clear()
+        self.known_pieces[piece] = found = np.array(self.encode_piece(piece), np.int32).tobytes()
+        return found
+
     def _run(self, run: str) -> bytes:
         """Tokens of text without white space, as 32-bit numbers."""
-        plain = "".join(c.lower() for c in unicodedata.normalize("NFC", run))
+        # Lower case letter by letter, as the vocabulary has no rule for letters that end a word.
+        plain = run.lower() if run.isascii() else "".join(c.lower() for c in unicodedata.normalize("NFC", run))
+        pieces = (plain,) if plain.isascii() and plain.isalpha() else self.pieces.findall(plain)
         if len(self.seen) > REMEMBERED:
             self.seen.clear()
-        self.seen[run] = found = np.array([i for p in self.pieces.findall(plain) for i in self.encode_piece(p)], np.int32).tobytes()
+        self.seen[run] = found = b"".join([self.known_pieces.get(p) or self._piece(p) for p in pieces])
         return found
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text.  Special tokens written out in it count as such."""
         found, at = [], 0
-        for mark in [*self.marks.finditer(text), None]:
+        marks = self.marks.finditer(text) if any(m in text for m in self.special) else ()
+        for mark in [*marks, None]:
             part = text[at:mark.start() if mark else len(text)]
             # str.split() also splits at four control characters that are no white space to the vocabulary.
-            runs = part.split() if part.isprintable() or not re.search("[\x1c-\x1f]", part) else re.findall("[\\S\x1c-\x1f]+", part)
+            runs = part.split() if not any(c in part for c in "\x1c\x1d\x1e\x1f") else re.findall("[\\S\x1c-\x1f]+", part)
             found += [self.seen.get(r) or self._run(r) for r in runs]
             if mark:
                 found.append(np.int32(self.special[mark[0]]).tobytes())
