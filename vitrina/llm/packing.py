@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from vitrina.llm.bpe import byte_letters
 
 #: Pieces that are packed together, on average.
-GROUP = 8192
+GROUP = 4096
+#: Documents whose pieces are handed on together, so that a task holds the tokens of few.
+HANDED = 200
 #: The split pattern of byte-level vocabularies.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -70,15 +72,16 @@ def pack_documents(
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder = byte_encoding(config)
-        for batch in batches:
+        columns = ["key", "place", "start", "length", "ids_crc32", "doc_tokens", *["ids"] * with_ids]
+        for part in (batch.iloc[i:i + HANDED] for batch in batches for i in range(0, len(batch), HANDED)):
             rows = []
-            for name, place, whole in batch.itertuples(index=False):
+            for name, place, whole in part.itertuples(index=False):
                 ids = np.array([*coder.encode(whole, allowed_special="all"), end], "<u4")
                 for start in range(0, len(ids), capacity):
                     piece = ids[start:start + capacity]
                     row = name, place, start, len(piece), zlib.crc32(piece.tobytes()), len(ids)
                     rows.append((*row, piece.astype(np.int32)) if with_ids else row)
-            yield pd.DataFrame(rows, columns=["key", "place", "start", "length", "ids_crc32", "doc_tokens", *["ids"] * with_ids]).astype({"key": batch["key"].dtype})
+            yield pd.DataFrame(rows, columns=columns).astype({"key": part["key"].dtype})
 
     def pack(group: tuple, pieces: pd.DataFrame) -> pd.DataFrame:
         pieces = pieces.sort_values(["place", "start"])
