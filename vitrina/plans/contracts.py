@@ -455,7 +455,3 @@ ALL = (
 
 BY_COLLECTION = {(c.etapa, c.coleccion): c for c in ALL}
 BY_NAME = {c.name: c for c in ALL}
-
-
-def contract_for(etapa: int, coleccion: str) -> Contract:
-    return BY_COLLECTION[(etapa, coleccion)]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vitrina.functions import variant as V
 from vitrina.functions.documents import json_array, nest_columns
-from vitrina.sources.json_documents import document_rows, parse_documents
+from vitrina.sources.json_documents import parse_documents
 from vitrina.sources.tables import DOCUMENT_BATCHES, read_table
 
 
@@ -187,6 +187,8 @@ def _lookup_documents(table: DataFrame, coleccion: str, fields: list[tuple[str,
         x = V.field(F.col("doc"), name)
         if typ == "int":
             cols.append(F.when(V.is_int32(x), F.try_variant_get(x, "$", "bigint")).alias(out))
+        elif typ == "number":
+            cols.append(F.when(V.is_number(x), V.as_double(x)).alias(out))
         else:
             cols.append(F.when(V.is_string(x), V.as_string(x)).alias(out))
     return (
@@ -211,7 +213,7 @@ def export_margins(spark: SparkSession, root: str) -> DataFrame:
     return _lookup_documents(
         _t(spark, root, DOCUMENT_BATCHES),
         "margen_ganancia",
-        [("id_margen", "id_margen", "int"), ("porcentaje", "porcentaje", "int")],
+        [("id_margen", "id_margen", "int"), ("porcentaje", "porcentaje", "number")],
     )
 
 
@@ -221,8 +223,3 @@ def export_return_types(spark: SparkSession, root: str) -> DataFrame:
         "tipos_devolucion",
         [("id_tipo_devolucion", "id_tipo_devolucion", "int"), ("descripcion", "descripcion", "string")],
     )
-
-
-def lookup_documents_of(spark: SparkSession, root: str, coleccion: str) -> DataFrame:
-    """Distinct version 3 documents of a lookup collection, raw."""
-    return document_rows(_t(spark, root, DOCUMENT_BATCHES), 3, coleccion)

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrina.sources.tables import DOCUMENT_BATCHES
 
 # A JSON string literal, written with possessive quantifiers so that long texts cannot
 # exhaust the regex engine's stack.
@@ -100,12 +99,6 @@ def document_rows(df: DataFrame, etapa: int | None = None, coleccion: str | None
     return df.dropDuplicates(DOC_KEY)
 
 
-def read_documents(spark, root: str, etapa: int | None = None, coleccion: str | None = None) -> DataFrame:
-    from vitrina.sources.tables import read_table
-
-    return document_rows(read_table(spark, root, DOCUMENT_BATCHES), etapa, coleccion)
-
-
 def json_source(df: DataFrame) -> DataFrame:
     """Tell well-formed single objects from the rest and list their top-level names in text order.
 
