@@ -14,8 +14,18 @@ SHAPES = {
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]+", 0, 24),
 }
-#: Long unbroken strings that hold a digit and a letter: the candidates of the randomness tests.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{24,}+"
+
+
+def _candidate(signs: str) -> str:
+    """Pattern of long unbroken strings of letters, digits and ``signs`` that hold a digit and a letter."""
+    return rf"(?<![A-Za-z0-9{signs}])(?=[A-Za-z{signs}]*[0-9])(?=[0-9{signs}]*[A-Za-z])[A-Za-z0-9{signs}]{{24,}}+"
+
+
+#: The candidates of the randomness tests.
+CANDIDATE = _candidate("+/_-")
+#: No encoding has signs of both kinds.  A candidate that does, such as a path, is taken apart at the
+#: signs of either kind, so that a token in it is tested whole whichever kind it uses.
+PARTS = (_candidate("_-"), _candidate("+/"))
 #: Encodings from the smallest alphabet to the largest; a string has the first that spells it.
 ALPHABETS = {
     "hex": "0123456789abcdef",
@@ -64,7 +74,13 @@ def _tested(text: Column) -> Column:
     alphabet's middle, and the correlation of neighbours.  The smallest of the three p-values,
     times three, is rounded up to the scale of ``STEPS``.
     """
-    found = _spans(text, CANDIDATE, "random", 0, 24)
+    mixed = lambda s: s["value"].rlike("[+/]") & s["value"].rlike("[_-]")
+    parts = lambda s: F.transform(
+        F.concat(*(_spans(s["value"], p, "random", 0, 24) for p in PARTS)),
+        lambda x: F.struct((s["start"] + x["start"]).alias("start"), (s["start"] + x["end"]).alias("end"), x["kind"].alias("kind"), x["value"].alias("value")),
+    )
+    whole = _spans(text, CANDIDATE, "random", 0, 24)
+    found = F.array_distinct(F.flatten(F.transform(whole, lambda s: F.when(mixed(s), parts(s)).otherwise(F.array(s)))))
     spelled = F.transform(found, lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), F.length(s["value"]).alias("n"),
         F.coalesce(*(F.when(s["value"].rlike(f"^[{a.replace('-', r'\-')}]+$"), name) for name, a in ALPHABETS.items())).alias("encoding"),
