@@ -9,7 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.llm.bpe import decoded, encoded
+from vitrina.llm.clusters import cluster_vectors
+from vitrina.llm.infilling import infilled, restored
 from vitrina.llm.languages import identify_languages, learn_dictionaries
+from vitrina.llm.licenses import find_licenses
 from vitrina.llm.lines import drop_repeated_lines
 from vitrina.llm.packing import pack_documents
 from vitrina.llm.quality import judge_documents
@@ -101,3 +104,30 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     judged = judge_documents(table(spark, folder, "documents").select("doc_id", "text"))
     fields = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "lost")
     return judged.select("doc_id", *(f"quality.{f}" for f in fields))
+
+
+def licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licences each document mentions, and where the three plainest phrases stand."""
+    found = find_licenses(table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "license.*")
+    phrases = F.filter("found", lambda x: x["fixed"])
+    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda x: x["label"]))), ",")
+    starts = F.transform(phrases, lambda x: x["start"].cast("bigint"))
+    return found.select(
+        "doc_id", "n_words", F.size(phrases).cast("bigint").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels(phrases).alias("base_labels"), labels(F.col("found")).alias("labels"), "score",
+    )
+
+
+def infilling_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is rearranged for infilling, with digests of the result and of the text made from it again."""
+    made = infilled(table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "infill.*")
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each embedding, with digests of the centroids."""
+    found = cluster_vectors(table(spark, folder, "embeddings"))
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
