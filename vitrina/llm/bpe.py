@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 #: Added to the last character of a word, so that "ends a word" is part of the character itself.
 END = 0x1000
-#: Parts of texts remembered by a worker before it starts afresh.
-REMEMBERED = 200_000
+#: Parts of texts remembered by a worker before it starts afresh, and the characters of the longest
+#: one worth remembering: together they bound the memory that this takes.
+REMEMBERED, LONGEST = 100_000, 40
 
 
 def byte_letters() -> list[str]:
@@ -111,19 +112,24 @@ class WordEncoder:
         return found[::-1]
 
     def _piece(self, piece: str) -> bytes:
-        if len(self.known_pieces) > REMEMBERED:
-            self.known_pieces.clear()
-        self.known_pieces[piece] = found = np.array(self.encode_piece(piece), np.int32).tobytes()
+        found = np.array(self.encode_piece(piece), np.int32).tobytes()
+        self._remember(self.known_pieces, piece, found)
         return found
 
+    @staticmethod
+    def _remember(known: dict[str, bytes], part: str, found: bytes) -> None:
+        if len(part) <= LONGEST:
+            if len(known) >= REMEMBERED:
+                known.clear()
+            known[part] = found
+
     def _run(self, run: str) -> bytes:
         """Tokens of text without white space, as 32-bit numbers."""
         # Lower case letter by letter, as the vocabulary has no rule for letters that end a word.
         plain = run.lower() if run.isascii() else "".join(c.lower() for c in unicodedata.normalize("NFC", run))
         pieces = (plain,) if plain.isascii() and plain.isalpha() else self.pieces.findall(plain)
-        if len(self.seen) > REMEMBERED:
-            self.seen.clear()
-        self.seen[run] = found = b"".join([self.known_pieces.get(p) or self._piece(p) for p in pieces])
+        found = b"".join([self.known_pieces.get(p) or self._piece(p) for p in pieces])
+        self._remember(self.seen, run, found)
         return found
 
     def encode(self, text: str) -> np.ndarray:
@@ -160,6 +166,20 @@ def encoded(text: Column, config: str) -> Column:
     return ids(F.coalesce(text, F.lit("")))
 
 
+def transcoded(text: Column, config: str) -> Column:
+    """A struct of the token ids of ``text`` and the text ``decoded`` from them.
+
+    One function does both, so a task keeps one vocabulary in memory.
+    """
+    @F.pandas_udf("struct<ids:array<int>,decoded:string>")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        coder = encoder(config)
+        ids = [coder.encode(t) for t in texts]
+        return pd.DataFrame({"ids": ids, "decoded": [coder.decode(i) for i in ids]})
+
+    return both(F.coalesce(text, F.lit("")))
+
+
 def decoded(ids: Column, config: str) -> Column:
     """Text of an array of token ids; an empty or null one gives an empty text."""
     @F.pandas_udf("string")
