@@ -76,6 +76,12 @@ def test_vector_links_equal_brute_force(spark, monkeypatch):
     assert (links <= true).all() and links.sum() >= 0.95 * true.sum()
 
 
+def test_vectors_link_within_their_length(spark):
+    rows = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [1.0, 0.0, 0.0]), (4, [5.0, 0.0, 0.0]), (5, [1.0]), (6, [0.0, 1.0])]
+    out = vectors.link_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component) for r in out} == {1: (1, 1), 2: (1, 1), 3: (1, 3), 4: (1, 3), 5: (0, 5), 6: (0, 6)}
+
+
 def test_no_vectors_no_links(spark):
     assert vectors.link_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<float>")).isEmpty()
 

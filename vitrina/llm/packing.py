@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -12,6 +13,7 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from vitrina.llm.bpe import byte_letters
 
@@ -32,6 +34,22 @@ def byte_encoding(config: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+#: White space so long that the fast encoder's pattern gives up on it.
+LONG_GAP = re.compile(r"\s{10000}")
+
+
+@lru_cache(maxsize=2)
+def patient_encoding(config: str) -> Tokenizer:
+    """The same vocabulary in a slower encoder that takes any text."""
+    return Tokenizer.from_str(config)
+
+
+def token_ids(text: str, config: str) -> list[int]:
+    if LONG_GAP.search(text):
+        return patient_encoding(config).encode(text, add_special_tokens=False).ids
+    return byte_encoding(config).encode(text, allowed_special="all")
+
+
 def first_fit_decreasing(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """The bin of each size and its offset there; bins hold ``capacity``.
 
@@ -71,17 +89,16 @@ def pack_documents(
     kind = docs.schema[key].dataType.simpleString()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        coder = byte_encoding(config)
         columns = ["key", "place", "start", "length", "ids_crc32", "doc_tokens", *["ids"] * with_ids]
         for part in (batch.iloc[i:i + HANDED] for batch in batches for i in range(0, len(batch), HANDED)):
             rows = []
             for name, place, whole in part.itertuples(index=False):
-                ids = np.array([*coder.encode(whole, allowed_special="all"), end], "<u4")
+                ids = np.array([*token_ids(whole, config), end], "<u4")
                 for start in range(0, len(ids), capacity):
                     piece = ids[start:start + capacity]
                     row = name, place, start, len(piece), zlib.crc32(piece.tobytes()), len(ids)
                     rows.append((*row, piece.astype(np.int32)) if with_ids else row)
-            yield pd.DataFrame(rows, columns=columns).astype({"key": part["key"].dtype})
+            yield pd.DataFrame(rows, columns=columns)
 
     def pack(group: tuple, pieces: pd.DataFrame) -> pd.DataFrame:
         pieces = pieces.sort_values(["place", "start"])
@@ -89,8 +106,9 @@ def pack_documents(
         return pieces.drop(columns=["place", "dealt"]).assign(sequence_id=(int(group[0]) << 32) + bins, offset=offsets)
 
     groups = docs.count() // GROUP + 1
+    # Keys travel as text, since pandas would round large numbers beside a null one.
     # A row's place in the table spreads repeated rows and keys over the groups.
-    rows = docs.select(F.col(key).alias("key"), F.monotonically_increasing_id().alias("place"), F.coalesce(text, F.lit("")).alias("text"))
-    pieces = rows.mapInPandas(cut, f"key {kind}, place bigint, {fields}").withColumn("dealt", F.pmod(F.xxhash64("place", "start"), F.lit(groups)))
-    packed = pieces.groupBy("dealt").applyInPandas(pack, f"key {kind}, {fields}, sequence_id bigint, offset bigint")
-    return packed.withColumnRenamed("key", key)
+    rows = docs.select(F.col(key).cast("string").alias("key"), F.monotonically_increasing_id().alias("place"), F.coalesce(text, F.lit("")).alias("text"))
+    pieces = rows.mapInPandas(cut, f"key string, place bigint, {fields}").withColumn("dealt", F.pmod(F.xxhash64("place", "start"), F.lit(groups)))
+    packed = pieces.groupBy("dealt").applyInPandas(pack, f"key string, {fields}, sequence_id bigint, offset bigint")
+    return packed.withColumn("key", F.col("key").cast(kind)).withColumnRenamed("key", key)

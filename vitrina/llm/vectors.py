@@ -87,8 +87,8 @@ def link_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     ``n_links`` counts the other rows at ``cosine`` or more, ``component`` is the smallest key that
     links lead to, and ``kept`` says whether that is the row's own.  All links found are exact;
     about ``recall`` of those right at the threshold are found, and more of the closer ones.
-    Vectors that are null, zero, of an unusual length or hold a null or non-finite number link with
-    nothing.  Copies are compared as one.  Every vector is indexed in the cell of its nearest
+    Vectors that are null, zero or hold a null or non-finite number link with nothing; others link
+    with those of their own length, each length having an index of its own.  Copies are compared as one.  Every vector is indexed in the cell of its nearest
     codewords; of two vectors, the one in the lower cell looks for the other.  Crowded cells are
     compared block by block, so no task holds more than two blocks.
     """
@@ -99,15 +99,19 @@ def link_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
         vectors.select(F.col(key).alias("key"), F.col(vector).cast("array<double>").alias("vector"))
         .withColumn("code", F.when(usable, F.xxhash64("vector")))
     )
-    sizes = rows.where("code is not null").groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").limit(1).collect()
-    width = sizes[0]["size"] if sizes else 0
-    rows = rows.withColumn("code", F.when(F.size("vector") == width, F.col("code")))
-    alone = rows.select("key", F.lit(0).cast("bigint").alias("n_links"), F.col("key").alias("component"), F.lit(True).alias("kept"))
-    if not width:
-        return alone.withColumnRenamed("key", key)
-
-    scaled = F.transform(number, lambda x: x / F.sqrt(length))
-    classes = settle(rows.where("code is not null").groupBy("code", "vector").agg(F.count("*").alias("copies"), F.min("key").alias("least")).withColumn("vector", scaled))
+    widths = [r["width"] for r in rows.where("code is not null").select(F.size("vector").alias("width")).distinct().collect()]
+    named = rows.select("code", F.lit(0).cast("bigint").alias("n_links"), F.col("key").alias("component")).limit(0)
+    for width in widths:
+        named = named.unionByName(_linked(rows.where((F.size("vector") == width) & F.col("code").isNotNull()), cosine, recall))
+    out = rows.join(named, "code", "left").select("key", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "key").alias("component"))
+    return out.withColumn("kept", F.col("key").eqNullSafe(F.col("component"))).withColumnRenamed("key", key)
+
+
+def _linked(rows: DataFrame, cosine: float, recall: float) -> DataFrame:
+    """``(code, n_links, component)`` for each different vector of ``rows (key, vector, code)``, which have one length."""
+    length = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)
+    scaled = F.transform("vector", lambda x: x / F.sqrt(length))
+    classes = settle(rows.groupBy("code", "vector").agg(F.count("*").alias("copies"), F.min("key").alias("least")).withColumn("vector", scaled))
     sample = np.array([r["vector"] for r in classes.select("vector", F.xxhash64("code").alias("order")).orderBy("order").limit(SAMPLE).collect()])
     one, two, reach = fit_index(sample, classes.count(), cosine, recall)
 
@@ -153,6 +157,4 @@ def link_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
         .select("code", "least", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component", "code").alias("root"))
     )
     smallest = linked.groupBy("root").agg(F.min("least").alias("component"))
-    named = linked.join(smallest, "root").select("code", "n_links", "component")
-    out = rows.join(named, "code", "left").select("key", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "key").alias("component"))
-    return out.withColumn("kept", F.col("key").eqNullSafe(F.col("component"))).withColumnRenamed("key", key)
+    return linked.join(smallest, "root").select("code", "n_links", "component")
