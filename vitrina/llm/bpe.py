@@ -5,20 +5,25 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
+from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 #: Added to the last character of a word, so that "ends a word" is part of the character itself.
 END = 0x1000
 #: Parts of texts remembered by a worker before it starts afresh, and the characters of the longest
 #: one worth remembering: together they bound the memory that this takes.
 REMEMBERED, LONGEST = 100_000, 40
+#: Documents whose tokens are handed on together.
+HANDED = 100
 
 
 def byte_letters() -> list[str]:
@@ -166,18 +171,24 @@ def encoded(text: Column, config: str) -> Column:
     return ids(F.coalesce(text, F.lit("")))
 
 
-def transcoded(text: Column, config: str) -> Column:
-    """A struct of the token ids of ``text`` and the text ``decoded`` from them.
+def transcode(docs: DataFrame, config: str, text: str = "text") -> DataFrame:
+    """``docs`` with ``ids`` and the text ``decoded`` from them in place of ``text``.
 
-    One function does both, so a task keeps one vocabulary in memory.
+    Null and empty texts give no ids and an empty text; repeated rows stay, as do other columns,
+    but for those called ``ids`` or ``decoded``.  Tokens are handed on ``HANDED`` documents at a
+    time, and one function encodes and decodes, so a task holds few tokens and one vocabulary.
     """
-    @F.pandas_udf("struct<ids:array<int>,decoded:string>")
-    def both(texts: pd.Series) -> pd.DataFrame:
+    others = [c for c in docs.columns if c != text and c.lower() not in ("ids", "decoded")]
+    schema = docs.select(*others).schema.add("ids", ArrayType(IntegerType())).add("decoded", StringType())
+
+    def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoder(config)
-        ids = [coder.encode(t) for t in texts]
-        return pd.DataFrame({"ids": ids, "decoded": [coder.decode(i) for i in ids]})
+        for part in (batch.slice(i, HANDED) for batch in batches for i in range(0, batch.num_rows, HANDED)):
+            ids = [coder.encode(t or "") for t in part.column(len(others)).to_pylist()]
+            texts = pa.array([coder.decode(i) for i in ids], pa.string())
+            yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(ids, pa.list_(pa.int32())), texts], schema.names)
 
-    return both(F.coalesce(text, F.lit("")))
+    return docs.select(*others, text).mapInArrow(made, schema)
 
 
 def decoded(ids: Column, config: str) -> Column:

@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm.bpe import transcoded
+from vitrina.llm.bpe import transcode
 from vitrina.llm.clusters import cluster_vectors
 from vitrina.llm.infilling import infilled, restored
 from vitrina.llm.languages import identify_languages, learn_dictionaries
@@ -82,7 +82,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of all documents, with digests of their ids and of the text decoded from them."""
     config = vocabulary("word_bpe_49k.json")
-    texts = table(spark, folder, "documents").select("doc_id", transcoded(F.col("text"), config).alias("tokens")).select("doc_id", "tokens.*")
+    texts = transcode(table(spark, folder, "documents").select("doc_id", "text"), config)
     return texts.select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
