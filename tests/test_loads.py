@@ -1,5 +1,6 @@
 """Loads against a sequential, document-by-document model of the same rules."""
 
+import json
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -61,10 +62,10 @@ def test_rerun_loads_nothing_twice(spark, data_root, scratch_dir):
     table = spark.read.parquet(f"{data_root}/sf0.001/documentos_json.parquet")
     first = loading.load_batches(table, scratch_dir)
     n_first = first.count()
-    stored_before = store.stored(spark, scratch_dir).count()
+    stored_before = store.stored(spark, scratch_dir, C.ALL).count()
     again = loading.load_batches(table, scratch_dir)
     assert again.count() == 0
-    assert store.stored(spark, scratch_dir).count() == stored_before
+    assert store.stored(spark, scratch_dir, C.ALL).count() == stored_before
     accepted = first.where(F.col("status") == "accepted").count()
     assert stored_before == accepted
     assert store.quarantined(spark, scratch_dir).count() == first.where(F.col("status") == "rejected").count()
@@ -102,7 +103,7 @@ def test_collection_scan_reads_what_the_load_accepted(spark, data_root, scratch_
     root = f"{data_root}/odd"
     statuses = loading.load_batches(spark.read.parquet(f"{root}/documentos_json.parquet"), scratch_dir)
     accepted = statuses.where("status = 'accepted' AND etapa = 3 AND coleccion = 'clientes'").select("lote", "seq")
-    scanned = store.collection_scan(spark, scratch_dir, 3, "clientes")
+    scanned = store.collection_scan(spark, scratch_dir, C.CUSTOMERS)
     assert sorted(scanned.select("lote", "seq").collect()) == sorted(accepted.collect())
 
 
@@ -116,20 +117,21 @@ def test_a_store_takes_a_load_after_one_without_accepted_documents(spark, scratc
     # Broken texts made up for this test: nothing of the first load is stored.
     assert {s for s, _ in _as_dict(loading.load_batches(_batch(spark, 1, ["{", "["]), scratch_dir)).values()} == {"rejected", "not_attempted"}
     assert len(_as_dict(loading.load_batches(_batch(spark, 2, ["{"]), scratch_dir))) == 1
-    assert store.stored(spark, scratch_dir).count() == 0
+    assert store.stored(spark, scratch_dir, C.ALL).count() == 0
     assert sum(r.n for r in loading.load_counts(spark, scratch_dir).collect()) == 3
 
 
-def test_a_half_written_run_is_finished_by_the_next_load(spark, data_root, scratch_dir):
+def test_a_half_written_run_is_finished_by_the_next_load(spark, data_root, scratch_dir, monkeypatch):
     import os
 
+    monkeypatch.setattr(store, "remove_own", lambda *_: None)  # a stopped load leaves what it staged
     table = spark.read.parquet(f"{data_root}/sf0.001/documentos_json.parquet")
     loading.load_batches(table, scratch_dir)
-    before = store.stored(spark, scratch_dir).count()
+    before = store.stored(spark, scratch_dir, C.ALL).count()
     run = os.listdir(f"{scratch_dir}/{store.RUNS}")[0]
     os.rename(f"{scratch_dir}/{store.BATCH_LOG}/{run}", f"{scratch_dir}/unlogged")  # as if the load had stopped before its last step
     assert loading.load_batches(table, scratch_dir).count() == 0
-    assert store.stored(spark, scratch_dir).count() == before
+    assert store.stored(spark, scratch_dir, C.ALL).count() == before
     assert os.path.exists(f"{scratch_dir}/{store.BATCH_LOG}/{run}")
 
 
@@ -157,6 +159,50 @@ def test_counts_do_not_depend_on_where_loads_are_cut(spark, data_root):
     assert sum(r.n for r in counts[0]) == spark.read.parquet(f"{root}/documentos_json.parquet").select("lote", "seq").distinct().count()
 
 
+def test_documents_of_unknown_collections_are_reported(spark, scratch_dir):
+    # Two documents made up for this test, one of a collection without a contract.
+    known = _batch(spark, 1, ['{"nombre_categoria": "Audio", "id_categoria": 1}']).withColumn("coleccion", F.lit("categorias"))
+    unknown = _batch(spark, 2, ["{}", "{}"]).withColumn("coleccion", F.lit("facturas"))
+    for ordered in (True, False):
+        got = _as_dict(loading.load_batches(known.unionByName(unknown), f"{scratch_dir}/{ordered}", ordered=ordered))
+        second = ("not_attempted", []) if ordered else ("rejected", [("", "contract")])
+        assert got == {(1, 1): ("accepted", []), (2, 1): ("rejected", [("", "contract")]), (2, 2): second}
+
+
+def test_collections_hold_documents_in_typed_columns(spark, data_root, scratch_dir):
+    # A customer made up for this test, with undeclared fields at two depths.
+    sent = {
+        "id_cliente": 7, "nombre_cliente": {"primer_nombre": "Ana", "apellido_paterno": "Paz", "apellido_materno": "Ruiz", "apodo": "A"},
+        "contacto": {"telefono": ["5512345678"], "correo": "ana@example.mx"}, "rfc": "PARA800101AB1", "nombre_empresa": "N", "nota": None, "extra": {"a": [1, 2.50]},
+    }
+    loading.load_batches(_batch(spark, 1, [json.dumps(sent).replace(": 7,", ": 7.00,")]), scratch_dir)
+    row = store.collection(spark, scratch_dir, C.CUSTOMERS).first()
+    assert (row.lote, row.seq, row.id_cliente, row.id_direccion, row.autenticaciones, row.contacto.telefono) == (1, 1, 7, None, None, ["5512345678"])
+    assert json.loads(row.otros) == {"nombre_cliente": {"apodo": "A"}, "nota": None, "extra": {"a": [1, 2.5]}}
+    assert json.loads(store.collection_scan(spark, scratch_dir, C.CUSTOMERS).first().documento) == sent
+
+
+def test_every_collection_gives_back_the_documents_sent(spark, data_root, scratch_dir):
+    table = spark.read.parquet(f"{data_root}/sf0.01/documentos_json.parquet")
+    accepted = loading.load_batches(table, scratch_dir, ordered=False).where("status = 'accepted'")
+    sent = {(r.lote, r.seq): r.documento for r in table.join(accepted, ["lote", "seq"], "left_semi").select("lote", "seq", "documento").collect()}
+    found = {}
+    for c in C.ALL:
+        found |= {(r.lote, r.seq): r.documento for r in store.collection_scan(spark, scratch_dir, c).collect()}
+    assert found.keys() == sent.keys() and len(found) > 1000
+    assert all(json.loads(found[k]) == json.loads(sent[k]) for k in sent)
+    assert loading.load_batches(table, scratch_dir, ordered=False).isEmpty()
+    assert store.stored(spark, scratch_dir, C.ALL).count() == len(sent)
+
+
+def test_dropping_a_collection_removes_what_was_loaded(spark, data_root):
+    from vitrina.plans import jobs
+
+    accepted = jobs.contract_customers(spark, f"{data_root}/sf0.01").where("status = 'accepted'").count()
+    assert tuple(jobs.drop_collection(spark, f"{data_root}/sf0.01").first()) == ("v3_clientes_drop", accepted, True, False, False)
+    assert not spark.catalog.tableExists("v3_clientes_drop") and accepted > 0
+
+
 def test_a_dropped_collection_comes_back_empty(spark):
     name = "dropped_categories"
     for _ in range(2):

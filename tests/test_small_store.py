@@ -5,8 +5,10 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from vitrina.plans import jobs, migration
+from vitrina.sources import collections
 
 GOOD_DISCOUNT = {"id_descuento": 1, "descripcion": "d", "porcentaje_descuento": 1.5, "fecha_inicio": "2024-01-01", "fecha_fin": "2024-02-01T00:00:00Z"}
 ADDRESS = "estado string, municipio string, localidad string, calle string, codigo_postal string, descripcion_adicional string"
@@ -128,4 +130,7 @@ def test_migration_counts_every_source_row_once_and_only_once(spark, data_root,
         assert sum(n for (collection, _), n in first.items() if collection == name) == rows
     again = {(r.coleccion, r.status): r.n for r in migration.migrate(spark, root, scratch_dir).collect()}
     assert again == first
-    assert migration.accepted_collection(spark, scratch_dir, "resenas").count() == first.get(("resenas", "accepted"), 0)
+    for c in migration.MIGRATED_CONTRACTS:
+        assert collections.collection(spark, scratch_dir, c).count() == first.get((c.coleccion, "accepted"), 0)
+        rejected = collections.quarantined(spark, scratch_dir).where(F.col("coleccion") == c.coleccion)
+        assert rejected.where("size(reasons) > 0").count() == first.get((c.coleccion, "rejected"), 0)

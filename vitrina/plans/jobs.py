@@ -160,26 +160,29 @@ def create_collection(spark, root):
 
 
 def drop_collection(spark, root):
-    """Create the version 3 customer collection, load its documents, then drop it (twice, the
-    second time with the table already absent) and report what the catalog held at each step."""
-    location = new_store_root(spark, "drop_collection")
+    """Create the version 3 customer collection, fill it with the documents that a load accepts, then
+    drop it twice.  Reports the rows it held and whether it was there before and after each drop."""
+    store_root = new_store_root(spark, "drop_collection")
     name = "v3_clientes_drop"
     store.create_collection(spark, name, C.CUSTOMERS)
-    loaded = loading.load_batches(
-        _docs(spark, root).where((F.col("etapa") == 3) & (F.col("coleccion") == "clientes")), location, [C.CUSTOMERS]
-    )
-    n_loaded = loaded.where(F.col("status") == "accepted").count()
-    before = spark.catalog.tableExists(name)
-    store.drop_collection(spark, name)
-    after_first = spark.catalog.tableExists(name)
-    store.drop_collection(spark, name)
-    after_second = spark.catalog.tableExists(name)
+    customers = _docs(spark, root).where((F.col("etapa") == 3) & (F.col("coleccion") == "clientes"))
+    loading.load_batches(customers, store_root, [C.CUSTOMERS], ordered=False)
+    store.fill_collection(spark, name, store_root, C.CUSTOMERS)
+    n_loaded = spark.table(name).count()
+    steps = [spark.catalog.tableExists(name)]
+    for _ in range(2):
+        store.drop_collection(spark, name)
+        steps.append(spark.catalog.tableExists(name))
     return spark.createDataFrame(
-        [(name, n_loaded, before, after_first, after_second)],
+        [(name, n_loaded, *steps)],
         "tabla string, documentos bigint, existia boolean, existe_tras_borrar boolean, existe_tras_repetir boolean",
     )
 
 
+def typed_collections(spark, root):
+    return loading.typed_collections(spark, root, new_store_root(spark, "typed_collections"))
+
+
 def collection_scan(spark, root):
     return loading.collection_scan(spark, root, new_store_root(spark, "collection_scan"))
 

@@ -2,8 +2,8 @@
 
 Every job judges documents with ``vitrina.plans.validation``, stages the run's verdicts once
 (``<root>/_runs/run_id=<id>``, which also cuts the lineage), then appends accepted documents to
-the collection tables, rejected ones to the quarantine and finally the batches to the batch log
-(see ``vitrina.sources.collections``).  Documents already in the log are skipped by batch and
+the typed tables of their collections, rejected ones to the quarantine and finally all verdicts to the
+batch log (see ``vitrina.sources.collections``).  Documents already in the log are skipped by batch and
 position, so a batch delivered twice, or a rerun after a stop, loads nothing twice, and a batch that
 arrives in parts loads whole.
 """
@@ -52,31 +52,38 @@ def load_batches(
     not attempt the documents after that place.
     """
     spark = rows.sparkSession
-    store.recover(spark, root)
+    store.recover(spark, root, C.ALL)
     log = store.batch_log(spark, root)
-    judged = judged_documents(rows, contracts).join(log.select("lote", "seq"), ["lote", "seq"], "left_anti")
-    judged_path = os.path.join(root, store.STATE, f"judged-{uuid.uuid4().hex}")
-    judged.write.mode("overwrite").parquet(judged_path)
+    new = rows.join(log.select("lote", "seq"), ["lote", "seq"], "left_anti")
+    state = os.path.join(root, store.STATE, uuid.uuid4().hex)
+    judged_path = os.path.join(state, "judged")
+    judged_documents(new, contracts).write.parquet(judged_path)
     judged = spark.read.parquet(judged_path)
-    held = store.stored(spark, root).where(F.col("unique_path").isNotNull()).select("etapa", "coleccion", "key")
+    held = store.stored_keys(spark, root)
     if ordered:
         failed = log.where("status = 'rejected'").groupBy("lote").agg(F.min("seq").alias("_failed_at"))
         judged = judged.join(failed, "lote", "left")
         after = F.coalesce(F.col("seq") > F.col("_failed_at"), F.lit(False))
         stopped = judged.where(after).withColumn("status", F.lit("not_attempted")).withColumn("reasons", F.array().cast(REASONS_TYPE))
         statuses = ordered_load(
-            judged.where(~after), order if order is not None else arrival_order(), os.path.join(root, store.STATE), held
+            judged.where(~after), order if order is not None else arrival_order(), state, held
         ).unionByName(stopped)
     else:
         statuses = _unordered(judged, held)
+    return _store_run(spark, root, statuses, state)
+
+
+def _store_run(spark: SparkSession, root: str, statuses: DataFrame, state: str) -> DataFrame:
+    """Stage and commit a run, drop the folders that it wrote on the way, and return its log."""
     run_id = uuid.uuid4().hex
-    staged_path = os.path.join(root, store.RUNS, f"run_id={run_id}")
+    staged = os.path.join(root, store.RUNS, f"run_id={run_id}")
     statuses.select(
         "lote", "seq", "etapa", "coleccion", "documento", "recibido", "key", "unique_path", "status", "reasons"
-    ).write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    store.commit_run(spark, root, run_id, staged)
-    return staged
+    ).write.parquet(staged)
+    store.commit_run(spark, root, run_id, C.ALL)
+    for path in (staged, state):
+        store.remove_own(spark, path)
+    return store.batch_log(spark, root).where(F.col("run_id") == run_id).select(*STATUS_COLUMNS)
 
 
 def _unordered(judged: DataFrame, held: DataFrame) -> DataFrame:
@@ -178,4 +185,10 @@ def collection_scan(spark: SparkSession, root: str, store_root: str) -> DataFram
     """The version 3 customers collection as the batch load leaves it."""
     if store.batch_log(spark, store_root).limit(1).count() == 0:
         load_batches(_documents(spark, root), store_root)
-    return store.collection_scan(spark, store_root, 3, "clientes")
+    return store.collection_scan(spark, store_root, C.CUSTOMERS)
+
+
+def typed_collections(spark: SparkSession, root: str, store_root: str) -> DataFrame:
+    """Every valid document in the typed table of its collection; returns the version 3 customers."""
+    load_batches(_documents(spark, root), store_root, ordered=False)
+    return store.collection(spark, store_root, C.CUSTOMERS).drop("recibido")

@@ -66,16 +66,13 @@ def judge_rules(rows: DataFrame, contracts: Sequence[Contract] = C.ALL) -> DataF
 
 
 def judged_documents(table: DataFrame, contracts: Sequence[Contract] = C.ALL) -> DataFrame:
-    """Distinct documents of the contracts' collections with their rule verdicts.
+    """Distinct documents with their rule verdicts, those of unknown collections included.
 
     Rows are judged before repeated (lote, seq) copies are dropped: copies are identical, so
     the verdict is the same, and the deduplicating aggregate keeps later filters on verdicts
     from being pushed back into the rule expressions.
     """
-    wanted = None
-    for c in contracts:
-        wanted = _is_collection(c) if wanted is None else wanted | _is_collection(c)
-    return judge_rules(table.where(wanted), contracts).dropDuplicates(DOC_KEY)
+    return judge_rules(table, contracts).dropDuplicates(DOC_KEY)
 
 
 def _is_collection(c: Contract) -> Column:
@@ -114,4 +111,4 @@ def verdicts(table: DataFrame, contracts: Sequence[Contract] = C.ALL) -> DataFra
 
 def contract_verdicts(table: DataFrame, contract: Contract) -> DataFrame:
     """``lote, seq, status, reasons`` for one collection's documents."""
-    return verdicts(table, [contract]).select("lote", "seq", "status", "reasons")
+    return verdicts(table.where(_is_collection(contract)), [contract]).select("lote", "seq", "status", "reasons")

@@ -17,7 +17,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrina.plans.loading import load_batches
+from vitrina.plans.loading import STATUS_COLUMNS, load_batches
 from vitrina.sources import collections as store
 
 DOCUMENT_SCHEMA = (
@@ -58,5 +58,4 @@ def run_stream_load(stream: DataFrame, store_root: str, checkpoint: str | None =
 
 def stream_load_result(spark: SparkSession, store_root: str) -> DataFrame:
     """Final status of every document loaded under ``store_root``."""
-    runs = spark.read.parquet(os.path.join(store_root, store.RUNS))
-    return runs.select("lote", "seq", "etapa", "coleccion", "status", "reasons")
+    return store.batch_log(spark, store_root).select(*STATUS_COLUMNS)
