@@ -3,6 +3,7 @@
 import json
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.bruteforce import key_of, rule_reasons
@@ -135,19 +136,27 @@ def test_a_half_written_run_is_finished_by_the_next_load(spark, data_root, scrat
     assert os.path.exists(f"{scratch_dir}/{store.BATCH_LOG}/{run}")
 
 
-def test_a_batch_split_over_files_streams_whole(spark, data_root, scratch_dir):
+@pytest.mark.parametrize("parts", [("seq <= 3", "seq > 3"), ("seq > 3", "seq <= 3"), ("lote % 3 = 2", "lote % 3 = 0", "lote % 3 <> 2")])
+def test_a_stream_ends_like_the_batch_load_in_any_order(spark, data_root, scratch_dir, parts):
     import os
 
-    table = spark.read.parquet(f"{data_root}/sf0.001/documentos_json.parquet").where("etapa = 3 and coleccion = 'productos'").dropDuplicates(["lote", "seq"])
-    expected = _as_dict(loading.load_batches(table, os.path.join(scratch_dir, "batch")))
+    table = spark.read.parquet(f"{data_root}/odd/documentos_json.parquet").where("etapa = 3 and coleccion in ('categorias', 'clientes', 'tipos_devolucion', 'productos')")
+    batch_root, stream_root = os.path.join(scratch_dir, "batch"), os.path.join(scratch_dir, "stream")
+    expected = _as_dict(loading.load_batches(table, batch_root))
     source = os.path.join(scratch_dir, "source")
-    for part in ("seq <= 3", "seq > 3"):
+    os.mkdir(source)
+    run_stream_load(stream_documents(spark, source), stream_root)  # nothing has arrived yet
+    assert stream_load_result(spark, stream_root).isEmpty()
+    for part in parts:  # each part is decided on before the next one arrives; the last repeats some rows
         table.where(part).coalesce(1).write.mode("append").parquet(source)
-    stream_root = os.path.join(scratch_dir, "stream")
-    run_stream_load(stream_documents(spark, source, max_files_per_trigger=1), stream_root)
-    got = _as_dict(stream_load_result(spark, stream_root))
-    assert got.keys() == expected.keys() and len(got) > 0
-    assert {k: s for k, (s, _) in got.items() if k[1] <= 3} == {k: s for k, (s, _) in expected.items() if k[1] <= 3}
+        run_stream_load(stream_documents(spark, source, max_files_per_trigger=1), stream_root)
+    assert _as_dict(stream_load_result(spark, stream_root)) == expected
+    assert {s for s, _ in expected.values()} == {"accepted", "rejected", "not_attempted"}
+    for root in (batch_root, stream_root):
+        accepted = {k for k, (s, _) in expected.items() if s == "accepted"}
+        assert sorted((r.lote, r.seq) for r in store.stored(spark, root, C.ALL).collect()) == sorted(accepted)
+    keys = [sorted(store.stored_keys(spark, r).collect(), key=repr) for r in (batch_root, stream_root)]
+    assert keys[0] == keys[1]
 
 
 def test_counts_do_not_depend_on_where_loads_are_cut(spark, data_root):

@@ -70,20 +70,20 @@ def load_batches(
         ).unionByName(stopped)
     else:
         statuses = _unordered(judged, held)
-    return _store_run(spark, root, statuses, state)
+    run_id = uuid.uuid4().hex
+    stage_run(statuses, root, run_id)
+    store.remove_own(spark, state)
+    return store.batch_log(spark, root).where(F.col("run_id") == run_id).select(*STATUS_COLUMNS)
 
 
-def _store_run(spark: SparkSession, root: str, statuses: DataFrame, state: str) -> DataFrame:
-    """Stage and commit a run, drop the folders that it wrote on the way, and return its log."""
-    run_id = uuid.uuid4().hex
+def stage_run(statuses: DataFrame, root: str, run_id: str) -> None:
+    """Stage decided documents as a run, commit it to the tables and drop the staged copy."""
     staged = os.path.join(root, store.RUNS, f"run_id={run_id}")
     statuses.select(
         "lote", "seq", "etapa", "coleccion", "documento", "recibido", "key", "unique_path", "status", "reasons"
-    ).write.parquet(staged)
-    store.commit_run(spark, root, run_id, C.ALL)
-    for path in (staged, state):
-        store.remove_own(spark, path)
-    return store.batch_log(spark, root).where(F.col("run_id") == run_id).select(*STATUS_COLUMNS)
+    ).write.mode("overwrite").parquet(staged)
+    store.commit_run(statuses.sparkSession, root, run_id, C.ALL)
+    store.remove_own(statuses.sparkSession, staged)
 
 
 def _unordered(judged: DataFrame, held: DataFrame) -> DataFrame:

@@ -1,23 +1,21 @@
 """The batch document load run as a stream.
 
-Document rows are read with ``readStream`` and each micro-batch is handed to the batch loader
-(``foreachBatch``).  The loader's own tables make the stream restartable and idempotent: batches
-already in the batch log are skipped (a batch delivered again later is not loaded again), keys
-already stored count as held, and a batch arriving late is loaded when it arrives.  Spark's
-checkpoint folder records which input files each micro-batch consumed.
-
-Within one micro-batch, batches load in order of their earliest arrival, as in the batch job;
-across micro-batches, in arrival order.  With rows arriving in arrival order the final result is
-the batch load of the whole table.
+Document rows are read with ``readStream``.  Each micro-batch is judged and kept (``foreachBatch``), at a
+cost that does not grow with what came before; once the available input is consumed, the load's decisions
+are brought up to date (``vitrina.plans.arrivals``).  So the result is that of the batch load over all rows,
+whatever order they arrive in.  Spark's checkpoint folder records which input files each micro-batch
+consumed, and a micro-batch that runs again replaces what it kept.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrina.plans.loading import STATUS_COLUMNS, load_batches
+from vitrina.plans.arrivals import decide_arrivals, keep_arrivals
+from vitrina.plans.loading import STATUS_COLUMNS
 from vitrina.sources import collections as store
 
 DOCUMENT_SCHEMA = (
@@ -43,17 +41,19 @@ def stream_documents(spark: SparkSession, source: str, max_files_per_trigger: in
 
 
 def run_stream_load(stream: DataFrame, store_root: str, checkpoint: str | None = None) -> None:
-    """Load a stream of document rows into ``store_root`` until its available input is consumed."""
-    def load(batch: DataFrame, batch_id: int) -> None:
-        load_batches(batch, store_root)
-
-    query = (
-        stream.writeStream.foreachBatch(load)
-        .option("checkpointLocation", checkpoint or os.path.join(store_root, "_stream_checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
+    """Load a stream of document rows into ``store_root`` until its available input is consumed.
+
+    Run it again, with the same ``checkpoint``, whenever there is new input.
+    """
+    checkpoint = checkpoint or os.path.join(store_root, "_stream_checkpoint")
+    source = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        keep_arrivals(batch, store_root, f"{source}-{batch_id}")
+
+    query = stream.writeStream.foreachBatch(keep).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
+    decide_arrivals(stream.sparkSession, store_root)
 
 
 def stream_load_result(spark: SparkSession, store_root: str) -> DataFrame:
