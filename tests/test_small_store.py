@@ -53,6 +53,9 @@ TABLES = {
         [(1, date(2024, 1, 30), Decimal(9), Decimal(1), 3), (2, None, None, None, 3), (3, date(2024, 1, 30), None, None, None)],
     ),
     "productos": ("id_producto bigint, estado_producto string", [(1, "defectuoso"), (2, "nuevo"), (3, None)]),
+    "categorias": ("id_categoria bigint, nombre_categoria string", [(1, " Audio"), (2, None)]),
+    "margenes_ganancia": ("id_margen_ganancia bigint, margen_ganancia decimal(18,2)", [(1, Decimal("12.50"))]),
+    "tipos_devolucion": ("id_tipo_devolucion bigint, descripcion string", [(1, "Roto")]),
     "resenas": ("id_resena bigint, id_producto bigint", [(1, 1), (2, 2), (3, 1), (4, None)]),
 }
 
@@ -83,8 +86,8 @@ EXPECTED = {
     "check_date_shape": [(4, 1, 0, "2024-13-45", True), (4, 1, 1, "2024-2-9", False), (4, 1, 3, "2024-01-01", True)],
     "array_value_lookup": [(5, 1), (5, 3)],
     "embedded_lookup": [(5, 1), (5, 3)],
-    "export_categories": [(1, "Audio")],
-    "export_margins": [(1, 12.5)],
+    "export_categories": [(1, " Audio"), (2, None)],
+    "export_margins": [(1, Decimal("12.50"))],
     "export_return_types": [(1, "Roto")],
     "nest_paths": [(1, ("Ana", "Paz", None), ("55", "a@x.mx")), (2, None, None)],
     "export_customers": [

@@ -9,13 +9,15 @@ credentials gives no document, and several matches give several documents.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.functions import variant as V
 from vitrina.functions.documents import json_array, nest_columns
-from vitrina.sources.json_documents import parse_documents
-from vitrina.sources.tables import DOCUMENT_BATCHES, read_table
+from vitrina.sources.collections import write_at_once
+from vitrina.sources.json_arrays import read_array_files, write_array_files
+from vitrina.sources.tables import read_table
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -176,50 +178,39 @@ def export_suppliers_referenced(spark: SparkSession, root: str) -> DataFrame:
     return suppliers_referenced(_t(spark, root, "proveedores"), _t(spark, root, "direcciones_proveedores"))
 
 
-def _lookup_documents(table: DataFrame, coleccion: str, fields: list[tuple[str, str, str]]) -> DataFrame:
-    """Typed columns of version 3 lookup documents; a value of the wrong type becomes null.
-
-    ``fields`` holds (output name, document field, type) triples.
-    """
-    parsed = parse_documents(table.where((F.col("etapa") == 3) & (F.col("coleccion") == coleccion)))
-    cols = []
-    for out, name, typ in fields:
-        x = V.field(F.col("doc"), name)
-        if typ == "int":
-            cols.append(F.when(V.is_int32(x), F.try_variant_get(x, "$", "bigint")).alias(out))
-        elif typ == "number":
-            cols.append(F.when(V.is_number(x), V.as_double(x)).alias(out))
-        else:
-            cols.append(F.when(V.is_string(x), V.as_string(x)).alias(out))
-    return (
-        parsed.where("ok")
-        .select("lote", "seq", *cols)
-        .dropDuplicates(["lote", "seq"])
-        .select(*[f[0] for f in fields])
-    )
-
-
 def export_categories(spark: SparkSession, root: str) -> DataFrame:
-    """Categories exist only as documents; export their id and name."""
-    return _lookup_documents(
-        _t(spark, root, DOCUMENT_BATCHES),
-        "categorias",
-        [("id_categoria", "id_categoria", "int"), ("nombre_categoria", "nombre_categoria", "string")],
-    )
+    return _t(spark, root, "categorias").select("id_categoria", "nombre_categoria")
 
 
 def export_margins(spark: SparkSession, root: str) -> DataFrame:
-    """Profit margins as ``id_margen`` and ``porcentaje`` documents."""
-    return _lookup_documents(
-        _t(spark, root, DOCUMENT_BATCHES),
-        "margen_ganancia",
-        [("id_margen", "id_margen", "int"), ("porcentaje", "porcentaje", "number")],
-    )
+    """Profit margins under the names that their collection declares."""
+    return _t(spark, root, "margenes_ganancia").select(F.col("id_margen_ganancia").alias("id_margen"), F.col("margen_ganancia").alias("porcentaje"))
 
 
 def export_return_types(spark: SparkSession, root: str) -> DataFrame:
-    return _lookup_documents(
-        _t(spark, root, DOCUMENT_BATCHES),
-        "tipos_devolucion",
-        [("id_tipo_devolucion", "id_tipo_devolucion", "int"), ("descripcion", "descripcion", "string")],
-    )
+    return _t(spark, root, "tipos_devolucion").select("id_tipo_devolucion", "descripcion")
+
+
+#: The export that fills each collection.
+BY_COLLECTION = {
+    "categorias": export_categories,
+    "clientes": export_customers,
+    "direcciones_cliente": export_customer_addresses,
+    "compras": export_purchases,
+    "descuentos": export_discounts,
+    "pedidos": export_orders,
+    "resenas": export_reviews,
+    "margen_ganancia": export_margins,
+    "tipos_devolucion": export_return_types,
+    "devoluciones": export_returns,
+    "proveedores": export_suppliers_referenced,
+    "direcciones_proveedores": export_supplier_addresses,
+    "productos": export_products,
+}
+
+
+def export_array_files(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Write every collection as a folder of JSON array files under ``path`` and read all elements back."""
+    write_at_once(partial(write_array_files, export(spark, root), f"{path}/{name}") for name, export in BY_COLLECTION.items())
+    elements, _ = read_array_files(spark, f"{path}/*")
+    return elements.select(F.regexp_extract("archivo", "([^/]+)/[^/]+$", 1).alias("coleccion"), "documento")

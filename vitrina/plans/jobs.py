@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.functions.documents import document_column, format_date, format_money
-from vitrina.plans import checks, contracts as C, exports, loading, lookups, migration, relations
+from vitrina.plans import checks, contracts as C, exports, loading, lookups, migration, relations, reports, versions
 from vitrina.plans.validation import contract_verdicts
 from vitrina.session import new_store_root
 from vitrina.sources import collections as store
@@ -248,6 +248,10 @@ def clustered_write(spark, root):
     return lookups.clustered_orders(spark, root, new_store_root(spark, "clustered_write"))
 
 
+def export_array_files(spark, root):
+    return exports.export_array_files(spark, root, new_store_root(spark, "export_array_files"))
+
+
 # Plain re-exports, so that every job is reachable from this module.
 export_categories = exports.export_categories
 export_customers = exports.export_customers
@@ -263,6 +267,12 @@ export_suppliers_embedded = exports.export_suppliers_embedded
 export_suppliers_referenced = exports.export_suppliers_referenced
 export_supplier_addresses = exports.export_supplier_addresses
 export_products = exports.export_products
+customer_summary = reports.customer_summary
+monthly_balance = reports.monthly_balance
+campaign_sales = reports.campaign_sales
+returns_by_type = reports.returns_by_type
+latest_documents = versions.latest_documents
+upgrade_customer_documents = versions.upgrade_customer_documents
 check_required = checks.check_required
 check_type = checks.check_type
 check_nested = checks.check_nested

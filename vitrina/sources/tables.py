@@ -18,6 +18,9 @@ RELATIONAL_TABLES = (
     "devoluciones",
     "resenas",
     "descuentos",
+    "categorias",
+    "margenes_ganancia",
+    "tipos_devolucion",
 )
 DOCUMENT_BATCHES = "documentos_json"
 
