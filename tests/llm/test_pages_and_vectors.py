@@ -53,6 +53,17 @@ def test_archives_round_trip(spark, scratch_dir):
     assert sorted(stored[k].type for k in ("", "1", "3")) == ["response", "revisit", "revisit"]
 
 
+def test_archives_give_dates_in_utc(spark, scratch_dir):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Mexico_City")
+    try:
+        one = spark.sql("select 1L as capture_id, 'http://a/' as url, timestamp'2024-01-01 20:00:00' as fetched, '' as request, 'x' as payload")
+        warc.write_archives(one, f"{scratch_dir}/dated")
+        assert {r.date for r in warc.read_archives(spark, f"{scratch_dir}/dated").collect()} == {"2024-01-02T02:00:00Z"}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_broken_archives_raise_an_error():
     with pytest.raises(EOFError):
         list(warc.parse_archive(io.BytesIO(b"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 9\r\n\r\nabc")))

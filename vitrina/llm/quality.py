@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from vitrina.llm.common import WORD, made_once, unused_name
 
-#: Phrases that mark a line as page furniture wherever they stand, in lower case.
+#: Phrases that mark a short line as page furniture, in lower case, and the characters of such a line.
+SHORT = 120
 BOILERPLATE = (
     "all rights reserved", "cookie policy", "privacy policy", "terms of service", "terms of use",
     "enable javascript", "javascript is disabled", "lorem ipsum", "sign up for our newsletter",
@@ -18,8 +19,9 @@ BOILERPLATE = (
 #: A menu: three or more short labels between separators, and nothing else.  Nothing in it can match
 #: in two ways, so a line takes time in proportion to its length.
 MENU = r"^(?:[^|>»·•]{1,32}+[|>»·•]){2,}+[^|>»·•]{0,32}+$"
-#: A label: at most three words and no punctuation mark.
-LABEL = r"^\s*[^\s.!?:;,…。！？]+(?:\s+[^\s.!?:;,…。！？]+){0,2}\s*$"
+#: A label: at most three words and no punctuation mark.  In scripts that put no spaces between words,
+#: a line is a label only up to six characters.
+LABEL = r"^(?!.*[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}].*(?<=.{7}))\s*[^\s.!?:;,…。！？]+(?:\s+[^\s.!?:;,…。！？]+){0,2}\s*$"
 #: A character that is neither letter, mark, digit nor white space.
 SIGN = r"[^\p{L}\p{M}\p{N}\s]"
 
@@ -37,7 +39,7 @@ def line_failure(line: Column) -> Column:
     furniture = F.exists(F.array(F.lower(line)), lambda low: reduce(Column.__or__, (F.contains(low, F.lit(p)) for p in BOILERPLATE)))
     return (
         F.when(~line.rlike(WORD), F.lit(None).cast("string"))
-        .when(furniture, "boilerplate")
+        .when((F.length(line) <= SHORT) & furniture, "boilerplate")
         .when(line.rlike(MENU), "navigation")
         .when(line.rlike(LABEL) | (F.regexp_count(line, F.lit(SIGN)) * 5 >= F.length(line) * 2), "punctuation")
     )

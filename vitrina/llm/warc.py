@@ -46,7 +46,7 @@ def write_archives(captures: DataFrame, folder: str) -> None:
     text = lambda name: F.coalesce(F.col(name).cast("string"), F.lit(""))
     rows = captures.select(
         F.col("capture_id").cast("string").alias("capture_id"), F.regexp_replace("url", r"[\r\n]", "").alias("url"), F.struct("capture_id", "url").alias("own"),
-        F.date_format("fetched", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"), text("request").alias("request"), text("payload").alias("payload"),
+        F.date_format(F.to_utc_timestamp("fetched", F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"), text("request").alias("request"), text("payload").alias("payload"),
     ).withColumn("digest", F.sha2("payload", 256))
     shared = (
         rows.where(F.octet_length("payload") >= LEAST_SHARED).groupBy("digest")
