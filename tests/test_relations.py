@@ -2,9 +2,15 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from vitrina.functions.documents import document_column
+from vitrina.operators.relations import child_list_parts, child_lists
+from vitrina.plans import contracts as C
 from vitrina.plans import jobs
+from vitrina.plans.relations import orders_with_delivery_times
+from vitrina.plans.validation import judge_rules
 
 
 def test_embedded_lists_explode_to_their_children(spark, data_root):
@@ -30,6 +36,32 @@ def test_embedded_lists_explode_to_their_children(spark, data_root):
     assert len(set(ids)) == len(ids)
 
 
+def test_a_parent_with_too_many_children_fails_or_gets_parts(spark):
+    children = spark.range(1000).select((F.col("id") % 100 == 0).cast("int").alias("k"), "id")
+    with pytest.raises(Exception, match="k 0 has more than 500 children"):
+        child_lists(children, "k", F.struct("id"), "own", most=500).collect()
+    assert [len(r.own) for r in child_lists(children, "k", F.struct("id"), "own", most=990).orderBy("k").collect()] == [990, 10]
+    parts = child_list_parts(children, "k", F.struct("id"), "own", part_size=100).collect()
+    assert Counter((r.k, r.parts) for r in parts) == {(0, 10): 10, (1, 1): 1}
+    assert max(len(r.own) for r in parts) < 200
+    assert sorted((r.k, x.id) for r in parts for x in r.own) == sorted(children.collect())
+
+
+def test_built_documents_pass_their_contracts(spark, data_root):
+    root = f"{data_root}/sf0.01"
+    complete = jobs.embed_delivery_times(spark, root).where("fecha_pedido is not null and total_pedido is not null and total_descuento is not null")
+    for rows, contract in ((jobs.embed_line_discounts(spark, root), C.V2_PURCHASE_LINES), (complete, C.V2_ORDERS)):
+        texts = rows.select(F.lit(2).alias("etapa"), F.lit(contract.coleccion).alias("coleccion"), document_column(rows).alias("documento"))
+        judged = judge_rules(texts, [contract]).select("reasons", "documento")
+        assert judged.where("size(reasons) > 0").isEmpty() and judged.count() > 1000
+
+
+def test_delivery_classes_can_be_given_their_days(spark):
+    orders = spark.sql("select id as id_pedido, date'2024-02-28' as fecha_pedido, id as id_tiempo_llegada, 1 as total_pedido, 0 as descuento_total from range(3)")
+    found = {r.id_pedido: [x.tiempo_llegada for x in r.tiempos_entrega] for r in orders_with_delivery_times(orders, {1: 2, 2: 30}).collect()}
+    assert found == {0: [], 1: ["2024-03-01"], 2: ["2024-03-29"]}
+
+
 def test_lists_are_sorted_and_childless_parents_get_empty_lists(spark, data_root):
     docs = jobs.embed_supplier_children(spark, f"{data_root}/odd").collect()
     for d in docs:

@@ -27,9 +27,9 @@ DOCUMENTS = [
     (3, 1, 2, "productos_compras", json.dumps({"descuentos": [GOOD_DISCOUNT, 5, GOOD_DISCOUNT | {"id_descuento": "1"}]})),
     (3, 2, 2, "productos_compras", '{"descuentos": {}}'),
     (4, 1, 2, "pedidos", '{"tiempos_entrega": [{"tiempo_llegada": "2024-13-45"}, {"tiempo_llegada": "2024-2-9"}, {"tiempo_llegada": 5}, {"tiempo_llegada": "2024-01-01"}]}'),
-    (5, 1, 3, "proveedores", '{"contacto": {"telefono": ["+52 55", "1"]}, "direcciones": [{"estado": "E", "municipio": "M", "pais": "P"}]}'),
+    (5, 1, 3, "proveedores", '{"contacto": {"telefono": ["+52 55", "1"]}, "direcciones": [{"estado": "E", "municipio": "M", "pais": "P", "id_direcciones": "a1"}]}'),
     (5, 2, 3, "proveedores", '{"contacto": {"telefono": ["55"]}, "direcciones": [{"estado": "E", "municipio": "N", "pais": "P"}, {"estado": "F", "municipio": "M", "pais": "P"}]}'),
-    (5, 3, 3, "proveedores", '{"contacto": {"telefono": ["1", "+52 55"]}, "direcciones": [{"estado": "X", "municipio": "M", "pais": "P"}, {"estado": "E", "municipio": "M", "pais": "P"}]}'),
+    (5, 3, 3, "proveedores", '{"contacto": {"telefono": ["1", "+52 55"]}, "direcciones": [{"estado": "X", "municipio": "M", "pais": "P"}, {"estado": "E", "municipio": "M", "pais": "P", "id_direcciones": "a1"}]}'),
     (6, 1, 3, "categorias", '{"id_categoria": 1, "nombre_categoria": "Audio"}'),
     (6, 2, 3, "margen_ganancia", '{"id_margen": 1, "porcentaje": 12.5}'),
     (6, 3, 3, "tipos_devolucion", '{"id_tipo_devolucion": 1, "descripcion": "Roto"}'),
@@ -86,6 +86,7 @@ EXPECTED = {
     "check_date_shape": [(4, 1, 0, "2024-13-45", True), (4, 1, 1, "2024-2-9", False), (4, 1, 3, "2024-01-01", True)],
     "array_value_lookup": [(5, 1), (5, 3)],
     "embedded_lookup": [(5, 1), (5, 3)],
+    "suppliers_by_address_id": [(5, 1), (5, 3)],
     "export_categories": [(1, " Audio"), (2, None)],
     "export_margins": [(1, Decimal("12.50"))],
     "export_return_types": [(1, "Roto")],
@@ -107,6 +108,7 @@ EXPECTED = {
 COMPARED = {
     "embed_delivery_times": ["id_pedido", "tiempos_entrega.tiempo_llegada"],
     "embed_line_discounts": ["id_producto_compra", "descuentos.id_descuento"],
+    "suppliers_by_address_id": ["lote", "seq"],
     "reviews_of_listed_products": ["id_resena", "id_producto"],
 }
 

@@ -41,6 +41,19 @@ def store(spark, tmp_path_factory):
     return root
 
 
+def test_single_inserts_need_a_valid_document_and_a_free_email(spark, store):
+    found = {(r.lote, r.seq): (r.status, [tuple(x) for x in r.reasons]) for r in jobs.insert_one_document(spark, store).collect()}
+    assert found == {(1, 1): ("accepted", []), (1, 2): ("rejected", [("nombreCliente", "required")]), (1, 3): ("accepted", [])}
+
+
+def test_violation_summary_counts_documents(spark, store):
+    found = {tuple(r) for r in jobs.violation_summary(spark, store).collect()}
+    assert found == {
+        (1, "clientes", "nombreCliente", "required", 1), (2, "autenticaciones", "contrasena", "required", 1),
+        (3, "categorias", "nombre_categoria", "unique", 2), (3, "categorias", "id_categoria", "type", 1),
+    }
+
+
 def test_latest_documents(spark, store):
     found = sorted((r.coleccion, r.id, r.lote, r.seq, r.n_versiones) for r in jobs.latest_documents(spark, store).fillna("none", ["id"]).collect())
     assert found == [("categorias", "1", 4, 1, 2), ("categorias", "none", 5, 2, 1), ("categorias", "none", 5, 3, 1), ("tipos_devolucion", "1", 6, 2, 2)]
