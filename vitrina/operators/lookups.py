@@ -2,15 +2,18 @@
 
 Equality and range predicates on top-level and nested struct fields reach the scan as
 ``PushedFilters`` and skip row groups by their statistics; ``clustered_write`` lays a table out
-so that such skipping is effective.  Predicates over list elements (``array_contains``,
-``exists``) cannot be pushed and scan the column.
+so that such skipping is effective, ``write_z_ordered`` for two columns at once.  Predicates over
+list elements (``array_contains``, ``exists``) cannot be pushed and scan the column;
+``write_element_index`` keeps the elements in a table of their own, where equality is pushed again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -72,3 +75,51 @@ def clustered_write(
     undated = df.where(F.col(column).isNull())
     dated.repartitionByRange(n, F.col(column)).sortWithinPartitions(column).write.mode(mode).parquet(path)
     undated.write.mode("append").parquet(path)
+
+
+def write_element_index(rows: DataFrame, elements: Column, keys: Sequence[str], path: str, num_files: int | None = None) -> None:
+    """Write ``(valor, *keys, lugar)`` for every list element that is not null, ordered by value.
+
+    ``lugar`` is the element's place in its list, from 0.
+    """
+    index = rows.select(*keys, F.posexplode(elements).alias("lugar", "valor")).where("valor is not null")
+    clustered_write(index.select("valor", *keys, "lugar"), "valor", path, num_files)
+
+
+def by_element(spark: SparkSession, path: str, value, keys: Sequence[str]) -> DataFrame:
+    """The keys of rows whose list holds ``value``, each once, from the index at ``path``."""
+    return spark.read.parquet(path).where(F.col("valor") == F.lit(value)).select(*keys).distinct()
+
+
+#: Different values of a column that set the borders of its ranks, and the bits of a rank.
+RANK_SAMPLE, RANK_BITS = 10_000, 8
+
+
+def _rank(df: DataFrame, column: str) -> Column:
+    """About where a value stands among the different values of ``column``, from 0 to 255; null ranks first.
+
+    The borders come from the values with the smallest hashes, at most ``RANK_SAMPLE`` of them.
+    """
+    sample = df.select(column).where(F.col(column).isNotNull()).distinct().orderBy(F.xxhash64(column)).limit(RANK_SAMPLE)
+    values = [r[0] for r in sample.orderBy(column).collect()]
+    ranks = 1 << RANK_BITS
+    borders = sorted({values[len(values) * i // ranks] for i in range(1, ranks)}) if values else []
+    if not borders:
+        return F.lit(0)
+    kind = df.schema[column].dataType
+    return F.coalesce(F.size(F.filter(F.array(*(F.lit(b).cast(kind) for b in borders)), lambda b: b <= F.col(column))), F.lit(0))
+
+
+def write_z_ordered(df: DataFrame, first: str, second: str, path: str, num_files: int | None = None) -> None:
+    """Write ``df`` so that a filter on either column skips most files.
+
+    Rows are ordered along a Z-curve: the bits of both columns' ranks take turns, so a file covers a small
+    rectangle of values.  Strings and dates work like numbers, however unevenly they are spread.
+    """
+    spark = df.sparkSession
+    n = num_files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranked = df.withColumns({"_z_first": _rank(df, first), "_z_second": _rank(df, second)})
+    bit = lambda c, i: F.shiftleft(F.shiftright(c, i).bitwiseAND(1), i + (i + 1 if c == "_z_first" else i))
+    z = sum((bit(c, i) for i in range(RANK_BITS) for c in ("_z_first", "_z_second")), F.lit(0))
+    placed = ranked.withColumn("_z", z).drop("_z_first", "_z_second")
+    placed.repartitionByRange(n, "_z", first, second).sortWithinPartitions("_z", first, second).drop("_z").write.parquet(path)

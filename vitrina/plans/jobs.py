@@ -302,12 +302,15 @@ key_lookup = lookups.key_lookup
 date_range_lookup = lookups.date_range_lookup
 active_discounts_on_date = lookups.active_discounts_on_date
 compound_lookup = lookups.compound_lookup
-array_value_lookup = lookups.array_value_lookup
 embedded_lookup = lookups.embedded_lookup
 
 
+def array_value_lookup(spark, root):
+    return lookups.array_value_lookup(spark, root, new_store_root(spark, "array_value_lookup"))
+
+
 def suppliers_by_address_id(spark, root):
-    return lookups.suppliers_by_address_id(spark, root)
+    return lookups.suppliers_by_address_id(spark, root, new_store_root(spark, "suppliers_by_address_id"))
 
 
 def reviews_of_listed_products(spark, root):

@@ -25,6 +25,8 @@ from vitrina.plans.validation import apply_unique, judged_documents
 from vitrina.sources import collections as store
 from vitrina.sources.tables import DOCUMENT_BATCHES, read_table
 
+#: Different keys of a load that are sent to every task at most: about 100 MB.
+BROADCAST_KEYS = 1_000_000
 STATUS_COLUMNS = ["lote", "seq", "etapa", "coleccion", "status", "reasons"]
 
 
@@ -59,7 +61,7 @@ def load_batches(
     judged_path = os.path.join(state, "judged")
     judged_documents(new, contracts).write.parquet(judged_path)
     judged = spark.read.parquet(judged_path)
-    held = store.stored_keys(spark, root)
+    held = keys_met(store.stored_keys(spark, root), judged)
     if ordered:
         failed = log.where("status = 'rejected'").groupBy("lote").agg(F.min("seq").alias("_failed_at"))
         judged = judged.join(failed, "lote", "left")
@@ -76,6 +78,19 @@ def load_batches(
     return store.batch_log(spark, root).where(F.col("run_id") == run_id).select(*STATUS_COLUMNS)
 
 
+def keys_met(stored: DataFrame, judged: DataFrame, most: int = BROADCAST_KEYS) -> DataFrame:
+    """The stored keys that valid documents in ``judged`` have too.
+
+    While a load has at most ``most`` different keys, they go to where the stored keys are, so these
+    are scanned but not shuffled, however many there are.
+    """
+    new = judged.where((F.size("reasons") == 0) & F.col("unique_path").isNotNull()).select("etapa", "coleccion", "key").distinct()
+    if new.limit(most + 1).count() <= most:
+        new = F.broadcast(new)
+    same = (stored["etapa"] == new["etapa"]) & (stored["coleccion"] == new["coleccion"]) & stored["key"].eqNullSafe(new["key"])
+    return stored.join(new, same, "left_semi")
+
+
 def stage_run(statuses: DataFrame, root: str, run_id: str) -> None:
     """Stage decided documents as a run, commit it to the tables and drop the staged copy."""
     staged = os.path.join(root, store.RUNS, f"run_id={run_id}")

@@ -7,11 +7,11 @@ per-row list predicates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.functions import variant as V
-from vitrina.operators.lookups import active_on, by_compound, by_key, by_keys, clustered_write, in_period
+from vitrina.operators.lookups import active_on, by_compound, by_element, by_key, by_keys, clustered_write, in_period, write_element_index
 from vitrina.sources.json_documents import DOC_KEY, parse_documents
 from vitrina.sources.tables import DOCUMENT_BATCHES, read_table
 
@@ -61,21 +61,25 @@ def _first_of(df: DataFrame, value: str):
     return None if row is None else row[value]
 
 
-def suppliers_with_phone(parsed: DataFrame, phone: str) -> DataFrame:
-    """Distinct documents whose ``contacto.telefono`` list holds an element equal to ``phone``."""
-    lst = V.as_array(V.field(V.field(F.col("doc"), "contacto"), "telefono"))
-    hit = F.exists(lst, lambda e: V.is_string(e) & (V.as_string(e) == F.lit(phone)))
-    staged = parsed.select(*DOC_KEY, F.coalesce(hit, F.lit(False)).alias("_hit"))
-    return staged.dropDuplicates(DOC_KEY).where("_hit").select(*DOC_KEY)
+def _strings(array: Column) -> Column:
+    """A list of variants as text, with null for every element that is no text."""
+    return F.transform(V.as_array(array), lambda e: F.when(V.is_string(e), V.as_string(e)))
 
 
-def array_value_lookup(spark: SparkSession, root: str, phone: str | None = None) -> DataFrame:
-    parsed = _suppliers_v3(spark, root)
-    if phone is None:
-        first = F.get(V.as_array(V.field(V.field(F.col("doc"), "contacto"), "telefono")), 0)
-        candidates = parsed.select(*DOC_KEY, F.when(V.is_string(first), V.as_string(first)).alias("_phone"))
-        phone = _first_of(candidates, "_phone")
-    return suppliers_with_phone(parsed, phone)
+def _first_indexed(spark: SparkSession, index: str, only: str = "true"):
+    """The value that comes first by document and place."""
+    row = spark.read.parquet(index).where(only).agg(F.min(F.struct(*DOC_KEY, "lugar", "valor")).alias("m")).first()["m"]
+    return None if row is None else row["valor"]
+
+
+def array_value_lookup(spark: SparkSession, root: str, index: str, phone: str | None = None) -> DataFrame:
+    """Supplier documents whose phone list holds ``phone``, found in a table of phones written to ``index``.
+
+    Without a parameter, the first phone of the earliest document that starts with one is looked up.
+    """
+    phones = _strings(V.field(V.field(F.col("doc"), "contacto"), "telefono"))
+    write_element_index(_suppliers_v3(spark, root), phones, DOC_KEY, index)
+    return by_element(spark, index, phone or _first_indexed(spark, index, "lugar = 0"), DOC_KEY)
 
 
 def suppliers_with_address(parsed: DataFrame, estado: str, municipio: str, pais: str) -> DataFrame:
@@ -105,20 +109,18 @@ def embedded_lookup(spark: SparkSession, root: str, estado=None, municipio=None,
     return suppliers_with_address(parsed, estado, municipio, pais)
 
 
-def suppliers_by_address_id(spark: SparkSession, root: str, address_id: str | None = None) -> DataFrame:
+def suppliers_by_address_id(spark: SparkSession, root: str, index: str, address_id: str | None = None) -> DataFrame:
     """Supplier documents that embed the address ``address_id``, each once, as they were sent.
 
-    Without a parameter, the first address id of the earliest document that has one is looked up.
+    The address ids are written to a table at ``index``.  Without a parameter, the first address id of
+    the earliest document that has one is looked up.
     """
+    addresses = V.as_array(V.field(F.col("doc"), "direcciones"))
+    ids = F.transform(addresses, lambda e: F.when(V.is_string(V.field(e, "id_direcciones")), V.as_string(V.field(e, "id_direcciones"))))
     parsed = _suppliers_v3(spark, root)
-    ids = F.transform(
-        V.as_array(V.field(F.col("doc"), "direcciones")),
-        lambda e: F.when(V.is_string(V.field(e, "id_direcciones")), V.as_string(V.field(e, "id_direcciones"))),
-    )
-    found = parsed.select(*DOC_KEY, "documento", F.filter(ids, lambda x: x.isNotNull()).alias("_ids")).dropDuplicates(DOC_KEY)
-    if address_id is None:
-        address_id = _first_of(found.select(*DOC_KEY, F.get("_ids", 0).alias("_id")), "_id")
-    return found.where(F.array_contains("_ids", F.lit(address_id).cast("string"))).select(*DOC_KEY, "documento")
+    write_element_index(parsed, ids, DOC_KEY, index)
+    found = by_element(spark, index, address_id or _first_indexed(spark, index), DOC_KEY)
+    return parsed.select(*DOC_KEY, "documento").join(found, DOC_KEY, "left_semi").dropDuplicates(DOC_KEY)
 
 
 def reviews_of_listed_products(spark: SparkSession, root: str) -> DataFrame:
