@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.functions.documents import document_column, format_date, format_money
-from vitrina.plans import checks, contracts as C, exports, loading, lookups, migration, relations, reports, versions
+from vitrina.plans import checks, contracts as C, customers, exports, loading, lookups, migration, relations, reports, versions
 from vitrina.plans.validation import contract_verdicts
 from vitrina.session import new_store_root
 from vitrina.sources import collections as store
@@ -252,6 +252,14 @@ def export_array_files(spark, root):
     return exports.export_array_files(spark, root, new_store_root(spark, "export_array_files"))
 
 
+def merge_duplicate_customers(spark, root):
+    return customers.merge_duplicate_customers(spark, root, new_store_root(spark, "merge_duplicate_customers"))
+
+
+def pseudonymize_customers(spark, root, key="clave de prueba"):
+    return customers.pseudonymize_customers(spark, root, key)
+
+
 # Plain re-exports, so that every job is reachable from this module.
 export_categories = exports.export_categories
 export_customers = exports.export_customers
