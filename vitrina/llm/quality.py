@@ -19,9 +19,10 @@ BOILERPLATE = (
 #: A menu: three or more short labels between separators, and nothing else.  Nothing in it can match
 #: in two ways, so a line takes time in proportion to its length.
 MENU = r"^(?:[^|>»·•]{1,32}+[|>»·•]){2,}+[^|>»·•]{0,32}+$"
-#: A label: at most three words and no punctuation mark.  In scripts that put no spaces between words,
-#: a line is a label only up to six characters.
-LABEL = r"^(?!.*[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}].*(?<=.{7}))\s*[^\s.!?:;,…。！？]+(?:\s+[^\s.!?:;,…。！？]+){0,2}\s*$"
+#: A label: at most three words and no punctuation mark.
+LABEL = r"^\s*[^\s.!?:;,…。！？]+(?:\s+[^\s.!?:;,…。！？]+){0,2}\s*$"
+#: Scripts that put no spaces between words: there a line is a label only up to this many characters.
+UNSPACED, LONGEST_LABEL = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]", 6
 #: A character that is neither letter, mark, digit nor white space.
 SIGN = r"[^\p{L}\p{M}\p{N}\s]"
 
@@ -41,7 +42,7 @@ def line_failure(line: Column) -> Column:
         F.when(~line.rlike(WORD), F.lit(None).cast("string"))
         .when((F.length(line) <= SHORT) & furniture, "boilerplate")
         .when(line.rlike(MENU), "navigation")
-        .when(line.rlike(LABEL) | (F.regexp_count(line, F.lit(SIGN)) * 5 >= F.length(line) * 2), "punctuation")
+        .when((line.rlike(LABEL) & ((F.length(line) <= LONGEST_LABEL) | ~line.rlike(UNSPACED))) | (F.regexp_count(line, F.lit(SIGN)) * 5 >= F.length(line) * 2), "punctuation")
     )
 
 
