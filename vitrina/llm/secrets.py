@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +15,7 @@ from vitrina.llm.common import made_once, unused_name
 SHAPES = {
     "assign": (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
-    "hex": (r"[0-9a-f]+", 0, 24),
+    "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
 
 
@@ -35,8 +38,12 @@ ALPHABETS = {
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
     "base64_url": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
 }
+#: Kinds of characters; a string is taken apart into runs of one kind.
+KINDS = ("0-9", "a-z", "A-Z", "+/_-")
 #: Steps of the scale of p-values: a step is a tenth of a power of ten; the last holds all smaller.
-STEPS = 100
+STEPS = 21
+#: Strings below this step always pass, so that at most one random string in sixteen is dismissed.
+SURE = 12
 
 
 def _spans(text: Column, pattern: str, kind: str, group: int, least: int) -> Column:
@@ -65,14 +72,21 @@ def _spans(text: Column, pattern: str, kind: str, group: int, least: int) -> Col
     return F.when(text.rlike(pattern), walked["spans"]).otherwise(F.array().cast("array<struct<start:int,end:int,kind:string,value:string>>"))
 
 
+def _run_moments(letters: str) -> tuple[float, float]:
+    """How often neighbours drawn from ``letters`` differ in kind, and the covariance of two such changes in a row."""
+    shares = [len(re.findall(f"[{kind}]", letters)) / len(letters) for kind in KINDS]
+    change = 1 - sum(p * p for p in shares)
+    return change, sum(p * (1 - p) ** 2 for p in shares) - change**2
+
+
 def _tested(text: Column) -> Column:
     """Candidates in ``text`` with their ``group`` (encoding and length class) and ``step``.
 
-    Three two-sided tests ask whether the characters can be random draws from the encoding's
-    alphabet: chi-squared for uniform counts (through the number of equal pairs, which is nearly
-    normal after a square root even in short strings), the number of runs above and below the
-    alphabet's middle, and the correlation of neighbours.  The smallest of the three p-values,
-    times three, is rounded up to the scale of ``STEPS``.
+    Three tests ask whether the characters can be random draws from the encoding's alphabet:
+    chi-squared for uniform counts (through the number of equal pairs, which is nearly normal after a
+    square root even in short strings), the number of runs of digits, small letters, capitals and
+    signs, and the correlation of neighbours.  Their squared scores add up to one chi-squared value
+    with three degrees of freedom; its p-value is rounded up to the scale of ``STEPS``.
     """
     mixed = lambda s: s["value"].rlike("[+/]") & s["value"].rlike("[_-]")
     parts = lambda s: F.transform(
@@ -81,78 +95,85 @@ def _tested(text: Column) -> Column:
     )
     whole = _spans(text, CANDIDATE, "random", 0, 24)
     found = F.array_distinct(F.flatten(F.transform(whole, lambda s: F.when(mixed(s), parts(s)).otherwise(F.array(s)))))
+
+    def alphabet(value: Column) -> Column:
+        known = []
+        for name, letters in ALPHABETS.items():
+            change, repeat = _run_moments(letters)
+            traits = F.struct(F.lit(name).alias("encoding"), F.lit(letters).alias("letters"), F.lit(change).alias("change"), F.lit(repeat).alias("repeat"))
+            known.append(F.when(value.rlike(f"^[{letters.replace('-', r'\-')}]+$"), traits))
+        return F.coalesce(*known)
+
     spelled = F.transform(found, lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), F.length(s["value"]).alias("n"),
-        F.coalesce(*(F.when(s["value"].rlike(f"^[{a.replace('-', r'\-')}]+$"), name) for name, a in ALPHABETS.items())).alias("encoding"),
-        F.coalesce(*(F.when(s["value"].rlike(f"^[{a.replace('-', r'\-')}]+$"), a) for a in ALPHABETS.values())).alias("letters"),
-    ))
-    coded = F.transform(F.filter(spelled, lambda s: s["encoding"].isNotNull()), lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), s["n"].cast("double").alias("n"), F.length(s["letters"]).alias("k"), s["encoding"].alias("encoding"),
-        F.transform(F.regexp_extract_all(s["value"], F.lit("."), F.lit(0)), lambda c: F.instr(s["letters"], c).cast("double")).alias("codes"),
+        s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), F.length(s["value"]).cast("double").alias("n"), alphabet(s["value"]).alias("of")))
+    coded = F.transform(F.filter(spelled, lambda s: s["of"].isNotNull()), lambda s: F.struct(
+        *(s[f].alias(f) for f in ("start", "end", "n", "of")),
+        F.transform(F.regexp_extract_all(s["value"], F.lit("."), F.lit(0)), lambda c: F.instr(s["of"]["letters"], c).cast("double")).alias("codes"),
         F.aggregate(
-            F.regexp_extract_all(s["letters"], F.lit("."), F.lit(0)), F.lit(0.0),
+            F.regexp_extract_all(s["of"]["letters"], F.lit("."), F.lit(0)), F.lit(0.0),
             lambda a, c: a + F.pow(s["n"] - F.length(F.replace(s["value"], c, F.lit(""))), F.lit(2)),
         ).alias("squares"),
+        F.size(F.regexp_extract_all(s["value"], F.lit("|".join(f"[{kind}]+" for kind in KINDS)), F.lit(0))).alias("runs"),
     ))
     summed = F.transform(coded, lambda s: F.struct(
-        *(s[f].alias(f) for f in ("start", "end", "n", "k", "encoding", "squares", "codes")),
+        *(s[f].alias(f) for f in ("start", "end", "n", "of", "codes", "squares", "runs")),
         (F.aggregate(s["codes"], F.lit(0.0), lambda a, x: a + x) / s["n"]).alias("mean"),
-        F.aggregate(s["codes"], F.lit(0.0), lambda a, x: a + (x > s["k"] / 2).cast("double")).alias("upper"),
-        F.aggregate(
-            F.transform(s["codes"], lambda x, i: ((x > s["k"] / 2) != (F.get(s["codes"], i + 1) > s["k"] / 2)).cast("double")),
-            F.lit(1.0), lambda a, x: a + F.coalesce(x, F.lit(0.0)),
-        ).alias("runs"),
     ))
 
     def scores(s: Column) -> list[Column]:
-        n, k = s["n"], s["k"]
+        n, k, change = s["n"], F.length(s["of"]["letters"]), s["of"]["change"]
         pairs, chance = (s["squares"] - n) / 2, n * (n - 1) / 2 / k
         uniform = 2 * (F.sqrt(pairs + 0.375) - F.sqrt(chance + 0.125)) / F.sqrt(1 - 1 / k)
-        expected = 2 * s["upper"] * (n - s["upper"]) / n
-        runs = (s["runs"] - 1 - expected) / F.sqrt(F.greatest(expected * (expected - 1) / (n - 1), F.lit(0.01)))
+        runs = (s["runs"] - 1 - (n - 1) * change) / F.sqrt((n - 1) * change * (1 - change) + 2 * (n - 2) * s["of"]["repeat"])
         spread = F.aggregate(s["codes"], F.lit(0.0), lambda a, x: a + (x - s["mean"]) * (x - s["mean"]))
         serial = F.aggregate(
             F.transform(s["codes"], lambda x, i: (x - s["mean"]) * (F.get(s["codes"], i + 1) - s["mean"])),
             F.lit(0.0), lambda a, x: a + F.coalesce(x, F.lit(0.0)),
         )
-        return [F.abs(uniform), F.abs(runs), F.abs(serial / F.greatest(spread, F.lit(0.01)) + 1 / (n - 1)) * F.sqrt(n)]
+        return [uniform, runs, (serial / F.greatest(spread, F.lit(0.01)) + 1 / (n - 1)) * F.sqrt(n)]
 
-    def step(z: Column) -> Column:
-        # log10 of 3 * 2 / (1 + exp(1.5976 z + 0.0706 z^3)), which is close to three two-sided normal tails.
-        z = F.least(z, F.lit(12.0))
-        p = 6 / (1 + F.exp(1.5976 * z + 0.070566 * z * z * z))
+    def step(squares: Column) -> Column:
+        # The upper tail of chi-squared is two normal tails, here by a logistic curve, and a density.
+        x = F.least(squares, F.lit(100.0))
+        tails = 2 / (1 + F.exp(1.5976 * F.sqrt(x) + 0.070566 * F.pow(x, F.lit(1.5))))
+        p = tails + F.sqrt(x * (2 / math.pi)) * F.exp(-x / 2)
         return F.least(F.lit(STEPS - 1), F.floor(-10 * F.log10(F.least(p, F.lit(1.0)))).cast("int"))
 
     return F.transform(summed, lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"),
-        F.concat_ws(":", s["encoding"], F.floor(F.log2(s["n"]))).alias("group"),
-        step(F.greatest(*scores(s))).alias("step"),
+        F.concat_ws(":", s["of"]["encoding"], F.floor(F.log2(s["n"]))).alias("group"),
+        step(sum((z * z for z in scores(s)), F.lit(0.0))).alias("step"),
     ))
 
 
 def dismissal_steps(docs: DataFrame, text: str, rate: float) -> dict[str, int]:
     """For each group of candidates, the step from which on they are dismissed as not random.
 
-    Benjamini and Hochberg's rule, in each group by itself: of the strings dismissed, at most
-    ``rate`` are expected to be random after all.  Groups keep short strings, which tests can
-    hardly tell apart, from setting the bar for long ones.  Only counts come to the driver: at
-    most ``STEPS`` for each encoding and power of two in length.
+    False discoveries are ordinary strings reported as random.  The p-values of random strings are
+    spread evenly, so the strings before step ``SURE``, which few ordinary ones reach, tell how many
+    random ones there are.  The bar is the last step up to which at most ``rate`` of the reported
+    strings exceed that number.  Each group has its own, as tests can hardly tell short ordinary
+    strings from random ones.  Only counts come to the driver: at most ``STEPS`` for each encoding
+    and power of two in length.
     """
     counts: dict[str, list[int]] = {}
     tested = docs.select(F.explode(_tested(F.col(text))).alias("t")).groupBy("t.group", "t.step").count()
     for group, step, n in tested.collect():
         counts.setdefault(group, [0] * STEPS)[step] = n
-    return {
-        group: min((s for s in range(STEPS) if 10 ** (-s / 10) * sum(by_step) <= rate * sum(by_step[s:])), default=STEPS)
-        for group, by_step in counts.items()
-    }
+    random_before = lambda step: 1 - 10 ** (-step / 10)
+
+    def bar(by_step: list[int]) -> int:
+        random = sum(by_step[:SURE]) / random_before(SURE)
+        return max((s for s in range(SURE + 1, STEPS) if (1 - rate) * sum(by_step[:s]) <= random * random_before(s)), default=SURE)
+
+    return {group: bar(by_step) for group, by_step in counts.items()}
 
 
 def find_secrets(docs: DataFrame, text: str = "text", rate: float = 0.05) -> DataFrame:
     """``docs`` with ``secrets``: an array of ``(start, end, kind)`` by start, then kind.
 
     Kinds are those of ``SHAPES``, then ``random``: long strings with digits and letters whose
-    characters pass three tests of randomness and that overlap no known shape.  Places count code
+    characters pass three tests of randomness together and that overlap no known shape.  Places count code
     points; ends are exclusive.  Null and empty texts hold no secret.  Each row is scanned by
     itself, whole; only the bar for ``random`` depends on the other rows, through counts.  An
     existing column ``secrets`` is replaced.
