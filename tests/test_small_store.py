@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from vitrina.plans import jobs, migration
+from vitrina.plans import contracts, jobs, migration
 from vitrina.sources import collections
 
 GOOD_DISCOUNT = {"id_descuento": 1, "descripcion": "d", "porcentaje_descuento": 1.5, "fecha_inicio": "2024-01-01", "fecha_fin": "2024-02-01T00:00:00Z"}
@@ -139,3 +139,14 @@ def test_migration_counts_every_source_row_once_and_only_once(spark, data_root,
         assert collections.collection(spark, scratch_dir, c).count() == first.get((c.coleccion, "accepted"), 0)
         rejected = collections.quarantined(spark, scratch_dir).where(F.col("coleccion") == c.coleccion)
         assert rejected.where("size(reasons) > 0").count() == first.get((c.coleccion, "rejected"), 0)
+
+
+def test_a_collection_is_judged_and_written_on_its_own(spark, scratch_dir):
+    # Documents made up for the test: nested beyond the usual depth, with a repeated key, and with text after the object.
+    deep = '{"id_tipo_devolucion":1,"descripcion":"a","x":[[[[[["}"]]]]]]}'
+    texts = [deep, '{"descripcion":"a"}', '{"descripcion":"b"} {}', '{"id_tipo_devolucion":2147483648,"descripcion":"c"}', '{"id_tipo_devolucion":2147483647.0,"descripcion":"d"}']
+    docs = spark.createDataFrame([(t,) for t in texts], "documento string")
+    migration.load_collection(spark, scratch_dir, f"{scratch_dir}/state", contracts.RETURN_TYPES, docs)
+    assert sorted(r.descripcion for r in collections.collection(spark, scratch_dir, contracts.RETURN_TYPES).collect()) == ["a", "d"]
+    rejected = {r.documento: [tuple(x) for x in r.reasons] for r in collections.quarantined(spark, scratch_dir).collect()}
+    assert rejected == {deep: [("descripcion", "unique")], texts[2]: [("", "parse")], texts[3]: [("id_tipo_devolucion", "type")]}
